@@ -153,8 +153,8 @@ def parse_fingerprint(version: Column) -> Column:
     ok = (version.startswith("v1|") & (F.size(parts) == 7)
           & f[1].rlike(_INT_RE) & f[2].rlike(_INT_RE) & f[3].rlike(_NUM_RE)
           & f[4].rlike(_INT_RE) & f[5].rlike(_INT_RE))
-    age, sx, imc, enf, fum = (F.try_cast(f[1], "int"), F.try_cast(f[2], "int"), F.try_cast(f[3], "double"),
-                              F.try_cast(f[4], "int"), F.try_cast(f[5], "int"))
+    age, sx, imc, enf, fum = (f[1].try_cast("int"), f[2].try_cast("int"), f[3].try_cast("double"),
+                              f[4].try_cast("int"), f[5].try_cast("int"))
     ok = ok & age.isNotNull() & sx.isNotNull() & imc.isNotNull() & enf.isNotNull() & fum.isNotNull()
     s = F.struct(age.alias("age"), sx.alias("sexe"), imc.alias("imc"), enf.alias("enfants"),
                  fum.alias("fumeur"), f[6].alias("region"))
