@@ -351,35 +351,43 @@ SAMPLE_SEX = {"male": "homme", "female": "femme"}
 SAMPLE_SMOKER = {"yes": True, "no": False}
 
 
-def normalize_sample(sample: DataFrame, regions: DataFrame, as_of=DEFAULT_AS_OF) -> tuple[DataFrame, DataFrame]:
-    """(client rows from the labelled sample with ids 1, 2, ... in line order, rejected lines).
+def accepted_sample(sample: DataFrame, regions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(labelled-sample lines that load as clients, rejected lines with a reason).
 
-    Labels are trimmed and lower-cased and must be English; the region must be a known name.
+    Labels are trimmed and lower-cased and must be English; the region must be a known name;
+    age, bmi and children must be present and keep the client rules.  Accepted lines carry
+    ``sex_label``, ``smoker_label``, ``region_name``, ``region_id`` and ``imc`` (bmi, 2 places).
     """
     sex = F.lower(strip_all(F.col("sex")))
     smoker = F.lower(strip_all(F.col("smoker")))
     region = F.lower(strip_all(F.col("region")))
-    names = regions.select(F.col("nom_region").alias("_region"), "region_id")
-    df = (sample.withColumn("_sex", sex).withColumn("_smoker", smoker).withColumn("_region", region)
-          .join(names, "_region", "left")
-          .withColumn("_imc", half_up(F.col("bmi"), 2).cast("decimal(5,2)")))
+    names = regions.select(F.col("nom_region").alias("region_name"), "region_id")
+    df = (sample.withColumn("sex_label", sex).withColumn("smoker_label", smoker).withColumn("region_name", region)
+          .join(names, "region_name", "left")
+          .withColumn("imc", half_up(F.col("bmi"), 2).cast("decimal(5,2)")))
     reason = (F.when(F.col("age").isNull() | F.col("bmi").isNull() | F.col("children").isNull(), F.lit("missing value"))
-              .when(F.col("_sex").isNull() | ~F.col("_sex").isin(*SAMPLE_SEX), F.lit("unknown sex label"))
-              .when(F.col("_smoker").isNull() | ~F.col("_smoker").isin(*SAMPLE_SMOKER), F.lit("unknown smoker label"))
+              .when(F.col("sex_label").isNull() | ~F.col("sex_label").isin(*SAMPLE_SEX), F.lit("unknown sex label"))
+              .when(F.col("smoker_label").isNull() | ~F.col("smoker_label").isin(*SAMPLE_SMOKER),
+                    F.lit("unknown smoker label"))
               .when(F.col("region_id").isNull(), F.lit("unknown region"))
               .when((F.col("age") < 18) | (F.col("age") > 120), F.lit("age outside 18-120"))
-              .when((F.col("_imc") < 10) | (F.col("_imc") > 80), F.lit("imc outside 10-80"))
+              .when((F.col("imc") < 10) | (F.col("imc") > 80), F.lit("imc outside 10-80"))
               .when(F.col("children") < 0, F.lit("negative children")))
     tagged = df.withColumn("reason", reason)
     rejected = tagged.where(F.col("reason").isNotNull()).select("line_no", "reason")
-    ok = tagged.where(F.col("reason").isNull())
+    return tagged.where(F.col("reason").isNull()).drop("reason"), rejected
+
+
+def normalize_sample(sample: DataFrame, regions: DataFrame, as_of=DEFAULT_AS_OF) -> tuple[DataFrame, DataFrame]:
+    """(client rows from the labelled sample with ids 1, 2, ... in line order, rejected lines)."""
+    ok, rejected = accepted_sample(sample, regions)
     numbered = number_rows(ok, [F.col("line_no").asc()], id_bucket("line_no"), name="client_id")
     none_s, none_t = F.lit(None).cast("string"), F.lit(None).cast("timestamp_ntz")
     clients = numbered.select(
         F.col("client_id").cast("long"), none_s.alias("nom"), none_s.alias("prenom"), F.col("region_id").cast("long"),
-        F.col("age").cast("int"), F.when(F.col("_sex") == "male", "homme").otherwise("femme").alias("sexe"),
-        F.col("_imc").alias("imc"), F.col("children").cast("int").alias("enfants"),
-        (F.col("_smoker") == "yes").alias("fumeur"), F.lit(False).alias("a_un_compte"),
+        F.col("age").cast("int"), F.when(F.col("sex_label") == "male", "homme").otherwise("femme").alias("sexe"),
+        "imc", F.col("children").cast("int").alias("enfants"),
+        (F.col("smoker_label") == "yes").alias("fumeur"), F.lit(False).alias("a_un_compte"),
         none_s.alias("email"), none_s.alias("telephone"), _ts(as_of).alias("date_creation"),
         none_t.alias("date_suppression"), none_t.alias("date_modification"))
     return clients, rejected

@@ -1,3 +1,4 @@
+import math
 import os
 
 import duckdb
@@ -37,7 +38,7 @@ def duck(base_dir: str, sql: str):
 
 def norm(v):
     if isinstance(v, float):
-        return round(v, 6)
+        return v
     if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
     if isinstance(v, dict):
@@ -55,7 +56,21 @@ def assert_same(spark_df, base_dir, sql, ordered=True):
     got = rows(spark_df)
     want = [norm(tuple(r)) for r in duck(base_dir, sql)]
     if not ordered:
-        got, want = sorted(got, key=repr), sorted(want, key=repr)
+        got, want = sorted(got, key=_sort_key), sorted(want, key=_sort_key)
     assert len(got) == len(want), (len(got), len(want))
     for g, w in zip(got, want):
-        assert g == w, (g, w)
+        assert close(g, w), (g, w)
+
+
+def _sort_key(t):
+    return repr(tuple(round(x, 4) if isinstance(x, float) else x for x in t))
+
+
+def close(a, b):
+    if isinstance(a, float) or isinstance(b, float):
+        if a is None or b is None:
+            return a is None and b is None
+        return math.isclose(float(a), float(b), rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(close(x, y) for x, y in zip(a, b))
+    return a == b
