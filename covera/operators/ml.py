@@ -587,13 +587,14 @@ def model_features(clients_with_region: DataFrame) -> DataFrame:
 def underwrite(clients_with_region: DataFrame, cost_model: PipelineModel, risk_model: RiskModel) -> DataFrame:
     """Score, price and decide every client row in one narrow chain of transforms."""
     feats = model_features(clients_with_region)
-    scored = risk_model.transform(_predict_cost(cost_model, feats))
+    costed = _predict_cost(cost_model, feats).withColumnRenamed("prediction", "_cost")
+    scored = risk_model.transform(costed)
     cat = F.col("predicted_class")
-    prime = rules.premium(F.col("prediction"), cat, rules.LIVE_TARIFF)
+    prime = rules.premium(F.col("_cost"), cat, rules.LIVE_TARIFF)
     fp = rules.fingerprint(F.col("age_in"), rules.sex_code(F.col("sexe_in")), F.col("imc_stored"),
                            F.col("enfants_in"), rules.flag(F.col("fumeur_in")), F.col("nom_region"))
     return scored.select(
-        "client_id", F.col("prediction").alias("cout_predit"), cat.alias("categorie_risque"),
+        "client_id", F.col("_cost").alias("cout_predit"), cat.alias("categorie_risque"),
         F.col("class_probability").alias("score_risque"), prime.alias("prime"),
         rules.decision(cat).alias("decision"), half_up(prime / F.lit(12.0), 2).alias("prime_mensuelle"),
         fp.alias("fingerprint"))
