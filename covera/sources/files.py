@@ -46,7 +46,7 @@ def read_json_landing(spark: SparkSession, path: str, schema: str) -> DataFrame:
 def archive_json(df: DataFrame, path: str, batch_col: str) -> None:
     """Write raw records as UTF-8 JSON lines, one folder per landing batch."""
     tagged = df.withColumn("batch", F.date_format(F.col(batch_col), "yyyyMMdd'T'HHmmss"))
-    # One shuffle by batch so that each batch folder receives one file per task, not one per input split.
+    # One shuffle by batch, so each batch folder is written by one task as one file.
     (tagged.repartition("batch").write.mode("append").option("encoding", "UTF-8")
      .partitionBy("batch").json(path))
 
