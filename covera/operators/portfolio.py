@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from covera.functions import rules
 from covera.functions.numeric import half_up
+from covera.operators.quantiles import exact_quantiles
 
 PERCENTILES = (0.10, 0.25, 0.50, 0.75, 0.90, 0.95, 0.99)
 PERCENTILE_NAMES = ("p10", "p25", "p50", "p75", "p90", "p95", "p99")
@@ -22,22 +23,26 @@ def _cost(df: DataFrame) -> DataFrame:
     return df.withColumn("cout_predit", F.col("cout_predit").cast("double"))
 
 
-def _cost_stats(key: str):
+def _cost_stats(df: DataFrame, key: str) -> DataFrame:
+    """Count, mean, median, sample deviation, min and max of cost per key, rounded.
+
+    The moments are one partial aggregation; the exact median comes from the distributed
+    quantile operator, so no task ever holds all the costs of a group.
+    """
     c = F.col("cout_predit")
-    return [
-        F.count(F.lit(1)).alias("nb"),
-        half_up(F.avg(c), 2).alias("cout_moy"),
-        half_up(F.median(c), 2).alias("cout_med"),
-        half_up(F.stddev_samp(c), 2).alias("cout_std"),
-        half_up(F.min(c), 2).alias("cout_min"),
-        half_up(F.max(c), 2).alias("cout_max"),
-    ]
+    moments = df.groupBy(key).agg(
+        F.count(F.lit(1)).alias("nb"), F.avg(c).alias("_m"), F.stddev_samp(c).alias("_s"),
+        F.min(c).alias("_lo"), F.max(c).alias("_hi"))
+    med = exact_quantiles(df, "cout_predit", [0.5], [key], out="_q").drop("n")
+    return moments.join(med, key, "left").select(
+        key, "nb", half_up(F.col("_m"), 2).alias("cout_moy"), half_up(F.col("_q")[0], 2).alias("cout_med"),
+        half_up(F.col("_s"), 2).alias("cout_std"), half_up(F.col("_lo"), 2).alias("cout_min"),
+        half_up(F.col("_hi"), 2).alias("cout_max"))
 
 
 def cost_by_region(portfolio: DataFrame) -> DataFrame:
     """Count, mean, median, sample deviation, min and max of predicted cost per region."""
-    return (_cost(portfolio).groupBy("region").agg(*_cost_stats("region"))
-            .orderBy(F.desc("cout_moy"), "region"))
+    return _cost_stats(_cost(portfolio), "region").orderBy(F.desc("cout_moy"), "region")
 
 
 COST_BY_REGION_SQL = """
@@ -80,9 +85,8 @@ GROUP BY region ORDER BY nb_fumeurs DESC, region
 def cost_by_age_band(portfolio: DataFrame) -> DataFrame:
     """The cost statistics per age band, in business order."""
     order = F.array(*[F.lit(b) for b in rules.AGE_BAND_ORDER])
-    return (_cost(portfolio).withColumn("tranche_age", rules.age_band(F.col("age")))
-            .groupBy("tranche_age").agg(*_cost_stats("tranche_age"))
-            .orderBy(F.array_position(order, F.col("tranche_age"))))
+    banded = _cost(portfolio).withColumn("tranche_age", rules.age_band(F.col("age")))
+    return _cost_stats(banded, "tranche_age").orderBy(F.array_position(order, F.col("tranche_age")))
 
 
 COST_BY_AGE_BAND_SQL = """
@@ -136,9 +140,8 @@ GROUP BY bin_min ORDER BY bin_min
 
 def cost_percentiles(portfolio: DataFrame, probs=PERCENTILES, names=PERCENTILE_NAMES) -> DataFrame:
     """Exact, linearly interpolated percentiles of predicted cost in one row."""
-    p = F.percentile(F.col("cout_predit").cast("double"), F.array(*[F.lit(x) for x in probs]))
-    return (portfolio.agg(p.alias("p"))
-            .select(*[half_up(F.col("p")[i], 2).alias(n) for i, n in enumerate(names)]))
+    q = exact_quantiles(portfolio, "cout_predit", probs, out="p")
+    return q.select(*[half_up(F.col("p")[i], 2).alias(n) for i, n in enumerate(names)])
 
 
 COST_PERCENTILES_SQL = """

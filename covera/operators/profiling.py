@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from covera.functions import rules
+from covera.operators.quantiles import exact_quantiles
 
 _NUMERIC = ("bigint", "int", "double", "float", "smallint", "tinyint")
 
@@ -25,9 +26,18 @@ def profile_columns(df: DataFrame) -> DataFrame:
         if t in _NUMERIC:
             x = c.cast("double")
             aggs += [F.avg(x).alias(f"{f.name}__mean"), F.stddev_samp(x).alias(f"{f.name}__std"),
-                     F.min(x).alias(f"{f.name}__min"), F.max(x).alias(f"{f.name}__max"),
-                     F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"{f.name}__q")]
+                     F.min(x).alias(f"{f.name}__min"), F.max(x).alias(f"{f.name}__max")]
+    numeric = [f.name for f in df.schema.fields if f.dataType.simpleString() in _NUMERIC]
     one = df.agg(*aggs)
+    if numeric:
+        long = df.select(F.explode(F.array(*[F.struct(F.lit(c).alias("c"), F.col(c).cast("double").alias("x"))
+                                             for c in numeric])).alias("_e")).select("_e.c", "_e.x")
+        quart = exact_quantiles(long, "x", [0.25, 0.5, 0.75], ["c"], out="q").collect()
+        qmap = {r["c"]: r["q"] for r in quart}
+        for c in numeric:
+            qv = qmap.get(c)
+            one = one.withColumn(f"{c}__q", F.array(*[F.lit(None if qv is None else v).cast("double")
+                                                     for v in (qv or [None] * 3)]))
     rows = []
     for f in df.schema.fields:
         t = f.dataType.simpleString()
@@ -76,13 +86,16 @@ def _dimensions(portfolio: DataFrame, value: Column) -> DataFrame:
     return portfolio.select(value.alias("x"), F.explode(dims).alias("d")).select("d.dimension", "d.level", "x")
 
 
+_NO_LEVEL = "\u0000"
+
+
 def box_stats(portfolio: DataFrame) -> DataFrame:
     """Quartiles, 1.5 IQR whiskers and outlier counts of cost overall and by smoker, region, sex."""
     long = _dimensions(portfolio, F.col("cout_predit").cast("double"))
-    q = (long.groupBy("dimension", "level")
-         .agg(F.count(F.lit(1)).alias("nb"),
-              F.percentile("x", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("q"))
-         .select("dimension", "level", "nb", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"),
+    keyed = long.withColumn("_lvl", F.coalesce(F.col("level"), F.lit(_NO_LEVEL)))
+    q = (exact_quantiles(keyed, "x", [0.25, 0.5, 0.75], ["dimension", "_lvl"])
+         .select("dimension", F.when(F.col("_lvl") != _NO_LEVEL, F.col("_lvl")).alias("level"),
+                 F.col("n").alias("nb"), F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"),
                  F.col("q")[2].alias("q3"))
          .withColumn("iqr", F.col("q3") - F.col("q1")))
     lo = F.col("q1") - F.lit(1.5) * F.col("iqr")
