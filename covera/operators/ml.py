@@ -283,6 +283,17 @@ def _predict_cost(model: PipelineModel, df: DataFrame) -> DataFrame:
     return model.transform(df).drop("features", "_raw_num", "_num")
 
 
+def predict_cost(model: PipelineModel, features: DataFrame) -> DataFrame:
+    """Rows with the eight features get ``cout_predit``, the model's cost, neither rounded nor clipped."""
+    return _predict_cost(model, features).withColumnRenamed("prediction", "cout_predit")
+
+
+def predict_risk(model: "RiskModel", features: DataFrame) -> DataFrame:
+    """Rows get ``categorie_risque`` (most probable class) and ``score_risque`` (its probability)."""
+    return (model.transform(features).withColumnRenamed("predicted_class", "categorie_risque")
+            .withColumnRenamed("class_probability", "score_risque"))
+
+
 def cv_cost(encoded: DataFrame, params: dict = COST_PARAMS, k: int = 5, parallelism: int = 5) -> list[dict]:
     """Per fold: n_train, n_test and r2 of the cost settings fitted on the other folds."""
     folded = consecutive_folds(encoded, k).cache()

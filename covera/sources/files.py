@@ -24,6 +24,11 @@ def read_csv(spark: SparkSession, path: str, schema: str, header: bool = True) -
     return spark.read.schema(schema).option("header", header).option("mode", "PERMISSIVE").csv(path)
 
 
+def records_table(spark: SparkSession, rows: list, schema: str) -> DataFrame:
+    """A small caller-supplied list of records as a joinable table (it is broadcast by size)."""
+    return spark.createDataFrame(rows, schema)
+
+
 def read_jdbc(spark: SparkSession, url: str, table: str, partition_column: str | None = None,
               lower: int | None = None, upper: int | None = None, num_partitions: int = 8,
               properties: dict | None = None) -> DataFrame:
@@ -43,12 +48,16 @@ def read_json_landing(spark: SparkSession, path: str, schema: str) -> DataFrame:
             .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "_corrupt_record").json(path))
 
 
-def archive_json(df: DataFrame, path: str, batch_col: str) -> None:
-    """Write raw records as UTF-8 JSON lines, one folder per landing batch."""
-    tagged = df.withColumn("batch", F.date_format(F.col(batch_col), "yyyyMMdd'T'HHmmss"))
-    # One shuffle by batch, so each batch folder is written by one task as one file.
-    (tagged.repartition("batch").write.mode("append").option("encoding", "UTF-8")
-     .partitionBy("batch").json(path))
+def archive_json(df: DataFrame, path: str, batch_col: str, folder_format: str = "yyyy-MM") -> None:
+    """Write raw records as UTF-8 JSON lines before loading, grouped by landing time.
+
+    Each record keeps its landing timestamp; folders group the batches of one landing month
+    (``folder_format``), so frequent small landings do not turn into one folder each.
+    """
+    tagged = df.withColumn("landing_period", F.date_format(F.col(batch_col), folder_format))
+    # One shuffle by folder, so each folder is written by one task as one file.
+    (tagged.repartition("landing_period").write.mode("append").option("encoding", "UTF-8")
+     .partitionBy("landing_period").json(path))
 
 
 def append_rows(df: DataFrame, path: str) -> int:
