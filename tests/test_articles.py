@@ -18,7 +18,7 @@ MONTHS = [("janvier", "January"), ("février", "February"), ("mars", "March"), (
 
 
 def slow_parse(s):
-    """Brute-force reference: try each strptime form in turn."""
+    """Brute-force version: try each strptime form in turn."""
     if not s or not s.strip():
         return None
     t = s.strip().lower()

@@ -41,6 +41,7 @@ def test_search(spark, sf01, q):
 
 
 def test_display_names_rules(spark):
+    # Made-up client names for the test.
     df = spark.createDataFrame(
         [(1, "  de la Tour\t", "MARLO"), (7, None, "  "), (8, " élise ", None)],
         "client_id long, prenom string, nom string")

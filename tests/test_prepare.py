@@ -5,6 +5,7 @@ from covera.operators import prepare as R
 
 
 def test_rename_and_encode(spark):
+    # Made-up sample lines for the test.
     df = spark.createDataFrame([(1, "female", 27.9, 0, "yes", "southwest"), (2, "homme", 33.0, 1, "non", "northeast")],
                                "line_no long, sex string, bmi double, children int, smoker string, region string")
     out = R.encode_one_hot(R.encode_binary(R.rename_columns(df))).orderBy("line_no").collect()
