@@ -289,3 +289,15 @@ def region_report_fr(portfolio: DataFrame) -> DataFrame:
         F.translate(F.format_number(F.col("nb"), 0), ",", " ").alias("nb_fr"),
         _fr_number(F.col("cout_moy"), 2).alias("cout_moy_fr"),
         _fr_number(F.col("cout_med"), 2).alias("cout_med_fr"))
+
+
+REGION_REPORT_FR_SQL = """
+WITH s AS (""" + COST_BY_REGION_SQL + """)
+SELECT region,
+       coalesce(CASE lower(trim(region)) WHEN 'northeast' THEN 'Nord-Est' WHEN 'northwest' THEN 'Nord-Ouest'
+                WHEN 'southeast' THEN 'Sud-Est' WHEN 'southwest' THEN 'Sud-Ouest' END, region) AS libelle,
+       replace(format('{:,}', nb), ',', ' ') AS nb_fr,
+       translate(format('{:,.2f}', cout_moy), ',.', ' ,') AS cout_moy_fr,
+       translate(format('{:,.2f}', cout_med), ',.', ' ,') AS cout_med_fr
+FROM s ORDER BY cout_moy DESC, region
+"""

@@ -138,3 +138,14 @@ def test_extract_article_rules():
     assert a["titre"] == "Un titre" and a["image_url"] == "i.png" and a["date_publication_str"] == "3 mai 2024"
     assert a["resume"].split("\n\n")[1] == "Imbriqué mais aussi assez long pour compter."
     assert H.extract_article("<h1>Erreur 404</h1>") is None
+
+
+def test_load_news_articles_inserts_only_new_urls(spark, sf01, tmp_path):
+    out = str(tmp_path / "news")
+    first = J.load_news_articles(spark, sf01, out_dir=out)
+    n = first.count()
+    assert n > 0 and first.select("url_source").distinct().count() == n
+    extracted = {r["url_source"].strip() for r in J.extract_articles(spark, sf01).collect()}
+    assert {r["url_source"] for r in first.collect()} <= extracted
+    again = J.load_news_articles(spark, sf01, out_dir=out)
+    assert again.count() == n

@@ -114,3 +114,19 @@ def test_risk_model_and_underwriting(spark, tmp_path):
         assert r["prime"] == pytest.approx(round(r["cout_predit"] * coef[r["categorie_risque"]], 2), abs=0.011)
     with pytest.raises(J.MissingModel):
         J.underwrite_book(spark, sf_dir("sf0.01"), registry=str(tmp_path / "none"), train_if_missing=False)
+
+
+def test_compare_models(spark):
+    import numpy as np
+    import pandas as pd
+    d = sf_dir("sf0.1")
+    out = {r["model"]: r for r in J.compare_models(spark, d).collect()}
+    assert out["smoker_only"]["rang"] == 4
+    assert out["random_forest"]["r2"] > out["linear"]["r2"] and out["gradient_boosting"]["r2"] > out["linear"]["r2"]
+    split = ml.split_holdout(J.encoded(spark, d)).toPandas()
+    tr, te = split[~split.in_test], split[split.in_test]
+    X = np.column_stack([np.ones(len(tr)), tr[ml.FEATURES].to_numpy(float)])
+    beta, *_ = np.linalg.lstsq(X, tr.charges.to_numpy(), rcond=None)
+    pred = np.column_stack([np.ones(len(te)), te[ml.FEATURES].to_numpy(float)]) @ beta
+    r2 = 1 - ((te.charges - pred) ** 2).sum() / ((te.charges - te.charges.mean()) ** 2).sum()
+    assert out["linear"]["r2"] == pytest.approx(round(r2, 4), abs=1e-4)

@@ -47,6 +47,28 @@ def test_approx_quantiles_rank_error(spark, sf01):
             prev = q
 
 
+def test_region_report_fr_sql(spark, sf01):
+    assert_same(A.region_report_fr(spark, sf01), sf01, P.REGION_REPORT_FR_SQL)
+
+
+def test_french_number_format(spark):
+    from pyspark.sql import functions as F
+    df = spark.createDataFrame([(1250000, 14848.07), (3814, 980.5), (7, -1234.5)], "nb long, x double")
+    out = df.select(F.translate(F.format_number("nb", 0), ",", " ").alias("n"),
+                    P._fr_number(F.col("x"), 2).alias("x")).collect()
+    assert [(r["n"], r["x"]) for r in out] == [("1 250 000", "14 848,07"), ("3 814", "980,50"), ("7", "-1 234,50")]
+
+
+def test_dashboard_panels(spark, sf01):
+    import json
+    out = A.portfolio_dashboard(spark, sf01).collect()
+    panels = {r["panel"] for r in out}
+    assert len(panels) == 10 and "regional_context" in panels
+    direct = A.cost_by_region(spark, sf01).collect()
+    got = sorted((r for r in out if r["panel"] == "cost_by_region"), key=lambda r: r["position"])
+    assert [json.loads(r["row"])["region"] for r in got] == [r["region"] for r in direct]
+
+
 def test_region_report_fr(spark, sf01):
     rows = A.region_report_fr(spark, sf01).collect()
     assert {r["libelle"] for r in rows} <= {"Nord-Est", "Nord-Ouest", "Sud-Est", "Sud-Ouest"}
