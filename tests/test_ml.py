@@ -130,3 +130,15 @@ def test_compare_models(spark):
     pred = np.column_stack([np.ones(len(te)), te[ml.FEATURES].to_numpy(float)]) @ beta
     r2 = 1 - ((te.charges - pred) ** 2).sum() / ((te.charges - te.charges.mean()) ** 2).sum()
     assert out["linear"]["r2"] == pytest.approx(round(r2, 4), abs=1e-4)
+
+
+def test_tuning_mechanics_on_two_settings(spark, sf01):
+    # Two combinations exercise scoring, the single best flag and the holdout check.
+    spec = {"n_trees": (100,), "max_depth": (2, 3), "learning_rate": (0.1,), "subsample": (0.8,), "min_leaf": (1,)}
+    out = ml.tune_cost_model(spark, J.encoded(spark, sf01), spec).collect()
+    assert len(out) == 2 and sum(r["best"] for r in out) == 1
+    best = [r for r in out if r["best"]][0]
+    assert best["cv_r2"] == max(r["cv_r2"] for r in out) and best["test_r2"] is not None
+    current = [r for r in out if r["max_depth"] == 2][0]
+    assert current["test_r2"] is not None
+    assert ml.grid(ml.COST_GRID).__len__() == 144 and len(ml.grid(ml.RISK_GRID)) == 144
