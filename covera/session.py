@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import os
+import re
 import tempfile
 import uuid
 
@@ -47,25 +47,20 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "cover
 def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
-    On a cluster this is the folder named by ``spark.checkpoint.dir``.  Only when the
-    session names none (a local run or a test) a private folder is created and set.
+    This is the folder named by ``spark.checkpoint.dir``.  Only a local session that names none
+    (a test, say) gets a private temporary folder; a cluster's executors could not see it.
     """
-    root = spark.conf.get(_CHECKPOINT_KEY, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get(_CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise ValueError(f"set {_CHECKPOINT_KEY} to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="covera-work-")
         spark.conf.set(_CHECKPOINT_KEY, root)
-        spark.sparkContext.setCheckpointDir(root)
-    elif spark.sparkContext.getCheckpointDir() is None:
+    if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
-    """A fresh, never reused output folder for one run of a job under the work root."""
-    root = work_root(spark)
-    path = f"{root}/{job}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
-    return path
+    """A fresh, never reused path for the output of one run of a job; Spark creates it when it writes."""
+    return f"{work_root(spark)}/{job}-{uuid.uuid4().hex[:12]}"
