@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from covera.llm import context_tree, language, licenses, mixing, perplexity, repetition, tokens
+from covera.llm import context_tree, language, licenses, mixing, passages, perplexity, repetition, tokens
 from covera.llm.common import remainder
 
 
@@ -54,3 +54,8 @@ def judge_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Perplexity of every document under a model of those labelled good, and a verdict."""
     trusted = spark.read.parquet(f"{base_dir}/labels.parquet").where("quality = 1")
     return perplexity.judge_quality(_documents(spark, base_dir), trusted)
+
+
+def remove_repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of every document without passages of 50 words that an earlier one has."""
+    return passages.remove_repeats(_documents(spark, base_dir)).drop("kept_text")
