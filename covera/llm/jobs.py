@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from covera.llm import context_tree, language, licenses, mixing, passages, perplexity, repetition, tokens
+from covera.llm import context_tree, language, licenses, mixing, near_copies, passages, perplexity, repetition, tokens
 from covera.llm.common import remainder
 
 
@@ -59,3 +59,8 @@ def judge_quality(spark: SparkSession, base_dir: str) -> DataFrame:
 def remove_repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """What is left of every document without passages of 50 words that an earlier one has."""
     return passages.remove_repeats(_documents(spark, base_dir)).drop("kept_text")
+
+
+def group_near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The group of near copies that every document belongs to."""
+    return near_copies.near_copy_groups(_documents(spark, base_dir))
