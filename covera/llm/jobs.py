@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from covera.llm import context_tree, language, licenses, mixing, near_copies, passages, perplexity, repetition, tokens
+from covera.llm import context_tree, decontamination, language, licenses, mixing, near_copies, passages, perplexity, repetition, tokens
 from covera.llm.common import remainder
 
 
@@ -64,3 +64,8 @@ def remove_repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
 def group_near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
     """The group of near copies that every document belongs to."""
     return near_copies.near_copy_groups(_documents(spark, base_dir))
+
+
+def find_benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Benchmark items that stand, nearly word for word, in a document."""
+    return decontamination.find_leaks(_documents(spark, base_dir), spark.read.parquet(f"{base_dir}/benchmark.parquet"))

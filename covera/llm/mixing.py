@@ -88,7 +88,7 @@ class Mixture:
         total = sum(words for words, _ in totals.values())
         plan, limit = [], max(4096, total // 100_000_000)
         for k, (words, n) in sorted(totals.items()):
-            block = max(1, min(limit, words // 1000))
+            block = max(1, min(limit, words // 200))
             blocks = -(-words // block)
             step = next(s for s in range(int(blocks * 0.618) + 1, 2 * blocks + 3) if math.gcd(s, max(blocks, 1)) == 1)
             plan.append((k, words, targets[names[k]], block, blocks, step, round(targets[names[k]] / block), -(-n // _BUCKET)))
