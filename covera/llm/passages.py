@@ -53,6 +53,14 @@ def _codes(hashes: np.ndarray) -> np.ndarray:
     return np.stack([h.view(np.int64) for h in halves], axis=1)
 
 
+def _spelled(codes: np.ndarray) -> str:
+    """Two letters for each 16-bit word code, of 256 each: small nodes keep an automaton fast.
+
+    First and second letters differ, so phrases are only found where a word begins.
+    """
+    return np.stack([codes >> 8, (codes & 255) + 256], axis=-1).astype("<u2").tobytes().decode("utf-16-le")
+
+
 def _phrases(window: int):
     """For each document, the phrase with the smallest hash of every window."""
 
@@ -91,14 +99,14 @@ def _windows(window: int):
     def find(table: pa.Table, phrases: pa.Table) -> pa.Table:
         keys, lows, highs = [], [], []
         if len(phrases) and len(table):
-            automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH, ahocorasick.KEY_SEQUENCE)
-            words = np.stack([phrases.column(c).to_numpy() for c in "ab"], axis=1).copy().view(np.uint16)
-            for phrase in words.tolist():
-                automaton.add_word(tuple(phrase))
+            automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
+            spelled = _spelled(np.stack([phrases.column(c).to_numpy() for c in "ab"], axis=1).copy().view(np.uint16).ravel())
+            for begin in range(0, len(spelled), 2 * _PHRASE):
+                automaton.add_word(spelled[begin : begin + 2 * _PHRASE])
             automaton.make_automaton()
             for batch in parts(table.to_batches()):
                 hashes, begins = word_hashes(utf8(batch))
-                ends = np.fromiter((end for end, _ in automaton.iter(tuple((hashes & np.uint64(0xFFFF)).tolist()))), np.int64)
+                ends = np.fromiter((end for end, _ in automaton.iter(_spelled(hashes.astype(np.uint16)))), np.int64) // 2
                 near = np.zeros(len(hashes) + 1, np.int64)
                 np.add.at(near, np.maximum(ends - window + 1, 0), 1)
                 np.add.at(near, np.minimum(ends - _PHRASE + 2, len(hashes)), -1)
