@@ -87,10 +87,10 @@ def _phrases(window: int):
 
 
 def _recurring(found: DataFrame, key: list[str]) -> DataFrame:
-    """Keys that occur in two documents or more: block, key and the smallest id anywhere."""
+    """Keys that occur in two documents or more: block, key, largest id there, smallest and largest anywhere."""
     whole = Window.partitionBy(*key)
-    spread = found.select("block", *key, F.min("low").over(whole).alias("first"), F.max("high").over(whole).alias("last"))
-    return spread.where("first < last").select("block", *key, "first")
+    spread = found.select("block", *key, "high", F.min("low").over(whole).alias("first"), F.max("high").over(whole).alias("last"))
+    return spread.where("first < last")
 
 
 def _windows(window: int):
@@ -177,9 +177,10 @@ def remove_repeats(docs: DataFrame, window: int = 50, carry: list[str] | None =
     """
     names = [id_column, *(carry or [])]
     blocks = in_blocks(docs.withColumnRenamed(id_column, "doc_id"), [F.col("doc_id").cast("long").alias("_id"), F.col("doc_id").alias(id_column), "text", *[F.col(c) for c in names[1:]]])
-    bare = blocks.select("block", "_id", "text")
-    phrases = bare.mapInArrow(_phrases(window), "block int, a long, b long, low long").groupBy("a", "b", "block").agg(F.min("low").alias("low"), F.max("low").alias("high"))
-    windows = bare.groupBy("block").cogroup(_recurring(phrases, ["a", "b"]).groupBy("block")).applyInArrow(_windows(window), "block int, key long, low long, high long")
+    phrases = blocks.select("block", "_id", "text").mapInArrow(_phrases(window), "block int, a long, b long, low long").groupBy("a", "b", "block").agg(F.min("low").alias("low"), F.max("low").alias("high"))
+    # Both cogroups take the same columns of the documents, so that one shuffle of the texts serves both.
+    windows = blocks.groupBy("block").cogroup(_recurring(phrases, ["a", "b"]).select("block", "a", "b").groupBy("block")).applyInArrow(_windows(window), "block int, key long, low long, high long")
     kept = ", ".join(f"`{c}` {type_of(docs, c)}" for c in names)
     schema = f"{kept}, kept_text string, n_words long, n_removed long, kept_sha256 string"
-    return blocks.groupBy("block").cogroup(_recurring(windows, ["key"]).groupBy("block")).applyInArrow(_remove(window, names), schema)
+    repeated = _recurring(windows, ["key"]).where("first < high").select("block", "key", "first")
+    return blocks.groupBy("block").cogroup(repeated.groupBy("block")).applyInArrow(_remove(window, names), schema)
