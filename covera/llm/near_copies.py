@@ -23,6 +23,7 @@ from covera.llm.common import parts, run_hashes, stored, type_of, utf8, word_has
 from covera.llm.components import connected_components
 
 _BANDS, _ROWS, _SKETCH, _BITS, _LEAF, _BLOCK = 40, 5, 64, 2048, 16, 1500
+_FILTER = 2**24
 _RNG = np.random.default_rng(5)
 _FACTORS = _RNG.integers(0, 2**31, (_BANDS * _ROWS, 1), np.uint32) * np.uint32(2) + np.uint32(1)
 _MASKS = _RNG.integers(0, 2**32, (_BANDS * _ROWS, 1), np.uint32)
@@ -154,6 +155,18 @@ def _families(classes: DataFrame) -> DataFrame:
     return connected_components(both.where(alike).select(F.col("id").alias("a"), F.col("first").alias("b"))).withColumnRenamed("component", "family")
 
 
+def _maybe_among(source: DataFrame, members: DataFrame) -> DataFrame:
+    """The rows whose id is in members, and few others: a Bloom filter of 2 MB, whatever the size.
+
+    It spares most texts the shuffle of the exact join that follows.
+    """
+    bit = F.pmod(F.xxhash64("id"), F.lit(_FILTER))
+    words = members.select(bit.alias("bit")).groupBy(F.expr("bit div 64").alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, cast(bit % 64 as int))")).alias("bits"))
+    marked = source.withColumn("_bit", bit)
+    hit = (F.expr("_bit div 64") == F.col("word")) & (F.expr("shiftright(bits, cast(_bit % 64 as int)) & 1") == 1)
+    return marked.join(F.broadcast(words), hit, "left_semi").drop("_bit")
+
+
 def near_copy_groups(docs: DataFrame, shingle: int = 5, percent: int = 80, id_column: str = "doc_id") -> DataFrame:
     """One row per document: id, n_shingles and component_id.
 
@@ -173,7 +186,7 @@ def near_copy_groups(docs: DataFrame, shingle: int = 5, percent: int = 80, id_co
     members = families.join(sizes, "family").withColumn("blocks", F.ceil(F.col("size") / _BLOCK)).withColumn("own", F.pmod(F.xxhash64("id"), "blocks"))
     dealt = members.select("id", "family", "own", F.explode(F.expr("sequence(0L, blocks - 1)")).alias("other"))
     place = dealt.select("id", "family", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), F.pmod(F.xxhash64("family"), F.lit(bundles)).alias("bundle"))
-    together = source.join(place, "id")
+    together = _maybe_among(source, families).join(place, "id")
     links = together.groupBy("bundle", "i", "j").applyInArrow(_compare(shingle, percent), "a long, b long")
     same = able.join(classes.select("digest", "n", F.col("id").alias("b")), ["digest", "n"]).select(F.col("id").alias("a"), "b")
     found = connected_components(links.unionByName(same.where("a != b")))
