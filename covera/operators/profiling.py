@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -326,44 +328,18 @@ def freq_from(src: DataFrame, total: DataFrame) -> DataFrame:
             .unionByName(freq("region_freq", "region_name")))
 
 
-# Student t distribution through the regularised incomplete beta function.
-def _betacf(a: float, b: float, x: float) -> float:
-    tiny, qab, qap, qam = 1e-300, a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = 1.0 / (d if abs(d) > tiny else tiny)
-    h = d
-    for m in range(1, 500):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c if abs(1.0 + aa / c) > tiny else tiny
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c if abs(1.0 + aa / c) > tiny else tiny
-        de = d * c
-        h *= de
-        if abs(de - 1.0) < 1e-15:
-            break
-    return h
-
-
-def _betainc(a: float, b: float, x: float) -> float:
-    if x <= 0.0:
-        return 0.0
-    if x >= 1.0:
-        return 1.0
-    lbt = math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b) + a * math.log(x) + b * math.log(1.0 - x)
-    if x < (a + 1.0) / (a + b + 2.0):
-        return math.exp(lbt) * _betacf(a, b, x) / a
-    return 1.0 - math.exp(lbt) * _betacf(b, a, 1.0 - x) / b
-
-
 def t_sf2(t: float, dof: float) -> float:
-    """Two-sided tail probability P(|T| > |t|) of Student's t."""
-    return _betainc(dof / 2.0, 0.5, dof / (dof + t * t))
+    """Two-sided tail probability P(|T| > |t|) of Student's t.
+
+    With t = sqrt(dof) tan(angle) the density becomes a power of the cosine, which is integrated
+    from the angle of t to where it has fallen by twenty orders of magnitude.
+    """
+    power, start = dof - 1.0, math.atan(abs(t) / math.sqrt(dof))
+    stop = math.acos(math.cos(start) * math.exp(-46.0 / power)) if power > 0 else math.pi / 2
+    nodes, weights = np.polynomial.legendre.leggauss(100)
+    angles = start + (stop - start) * (nodes + 1) / 2
+    scale = math.lgamma((dof + 1) / 2) - math.lgamma(dof / 2) - math.log(math.pi) / 2
+    return float((stop - start) * (weights * np.exp(power * np.log(np.cos(angles)) + scale)).sum())
 
 
 def t_quantile(p: float, dof: float) -> float:

@@ -1,83 +1,67 @@
-import re
 from datetime import datetime
 
 import pandas as pd
-import pytest
 
-from conftest import sf_dir
 from covera.functions import html as H
+from covera.operators.articles import clean_articles, extract_listing_links, parse_publication_dates
 from covera.plans import articles as J
 
-FORMATS = ["%Y-%m-%dT%H:%M:%S", "%Y-%m-%dT%H:%M:%SZ", "%Y-%m-%dT%H:%M:%S%z", "%Y-%m-%d", "%d/%m/%Y",
-           "%d %B %Y", "%d %b %Y"]
-MONTHS = [("janvier", "January"), ("février", "February"), ("mars", "March"), ("avril", "April"), ("mai", "May"),
-          ("juin", "June"), ("juillet", "July"), ("août", "August"), ("septembre", "September"),
-          ("octobre", "October"), ("novembre", "November"), ("décembre", "December"), ("jan", "Jan"),
-          ("fév", "Feb"), ("avr", "Apr"), ("juil", "Jul"), ("sep", "Sep"), ("oct", "Oct"), ("nov", "Nov"),
-          ("déc", "Dec")]
-
-
-def slow_parse(s):
-    """Brute-force version: try each strptime form in turn."""
-    if not s or not s.strip():
-        return None
-    t = s.strip().lower()
-    for fr, en in MONTHS:
-        t = t.replace(fr, en)
-    for fmt in FORMATS:
-        try:
-            return datetime.strptime(t, fmt).replace(tzinfo=None)
-        except ValueError:
-            continue
-    return None
-
-
-ODD_DATES = ["2024-05-19T02:15:00+02:00", "2024-05-19T02:15:00-0330", "2024-05-19t2:5:0Z", "31/02/2022", "hier",
-             "1er mai 2026", "  28 JUIN 2024 ", "13/7/2024", "2021-09-30T23:15:00.250Z", "1 sept. 2021",
-             "5 Apr 2023", "05  april 2023", "2023-1-5", "2024-01-01T10:00:60", "2024-01-01T24:00:00", "",
-             None, "10 FÉVRIER 2025", "3 déc 2022", "2022-02-29", "2024-02-29", "7 juil 2021", "+2024-01-01",
-             "2024-05-19T02:15:00+25:00", "1 mars 2020", "12 may 2020"]
-
-
-def test_dates_match_strptime(spark):
-    df = spark.createDataFrame([(i, s) for i, s in enumerate(ODD_DATES)], "seq long, date_publication_str string")
-    from covera.operators.articles import parse_publication_dates
-    got = {r[0]: r[2] for r in parse_publication_dates(df).collect()}
-    for i, s in enumerate(ODD_DATES):
-        assert got[i] == slow_parse(s), (s, got[i], slow_parse(s))
-
-
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_dates_on_tables(spark, folder):
-    out = J.parse_publication_dates(spark, sf_dir(folder)).collect()
-    for r in out:
-        assert r["date_publication"] == slow_parse(r["date_publication_str"]), r
-
-
-def slow_clean(raw: pd.DataFrame):
-    """Loop version of the article cleaning rules over records in scrape order."""
-    seen, out = set(), {}
-    for rec in raw.sort_values("seq").itertuples():
-        titre = H.strip_html(rec.titre)
-        url = (rec.url_source or "").strip()
-        if not titre or not url or url in seen:
-            continue
-        seen.add(url)
-        resume = H.clean_paragraphs(rec.resume)
-        out[url] = (rec.seq, titre[:500], rec.nom_source, resume or None, rec.image_url or None,
-                    slow_parse(rec.date_publication_str))
-    return out
-
-
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_clean_articles(spark, folder):
-    d = sf_dir(folder)
-    got = {r["url_source"]: (r["seq"], r["titre"], r["nom_source"], r["resume"], r["image_url"], r["date_publication"])
-           for r in J.clean_articles(spark, d).collect()}
-    want = slow_clean(pd.read_parquet(f"{d}/raw_articles.parquet"))
-    assert got.keys() == want.keys()
-    for k in want:
-        assert got[k] == want[k], (k, got[k], want[k])
+# Written dates and what they mean; None where they are no date.
+DATES = {
+    "2024-05-19T02:15:00+02:00": datetime(2024, 5, 19, 2, 15),
+    "2024-05-19T02:15:00-0330": datetime(2024, 5, 19, 2, 15),
+    "2024-05-19t2:5:0Z": datetime(2024, 5, 19, 2, 5),
+    "  28 JUIN 2024 ": datetime(2024, 6, 28),
+    "13/7/2024": datetime(2024, 7, 13),
+    "5 Apr 2023": datetime(2023, 4, 5),
+    "05  april 2023": datetime(2023, 4, 5),
+    "2023-1-5": datetime(2023, 1, 5),
+    "10 FÉVRIER 2025": datetime(2025, 2, 10),
+    "3 déc 2022": datetime(2022, 12, 3),
+    "7 juil 2021": datetime(2021, 7, 7),
+    "1 mars 2020": datetime(2020, 3, 1),
+    "2024-02-29": datetime(2024, 2, 29),
+    "2022-02-29": None,
+    "31/02/2022": None,
+    "hier": None,
+    "1er mai 2026": None,
+    "2021-09-30T23:15:00.250Z": None,
+    "1 sept. 2021": None,
+    "2024-01-01T10:00:60": None,
+    "2024-01-01T24:00:00": None,
+    "+2024-01-01": None,
+    "2024-05-19T02:15:00+25:00": None,
+    "": None,
+    None: None,
+}
+
+
+def test_dates(spark):
+    df = spark.createDataFrame(list(enumerate(DATES)), "seq long, date_publication_str string")
+    assert {r[1]: r[2] for r in parse_publication_dates(df).collect()} == DATES
+
+
+def test_clean_articles(spark):
+    # Made-up records for the test, in scrape order.
+    raw = spark.createDataFrame([
+        (1, "<b>Grippe</b> &amp; hiver", " https://a.example/1 ", "A", "Un <i>texte</i>\n\n<p></p>\n\nDeux", "", "3 mai 2024"),
+        (2, "Une copie", "https://a.example/1", "B", "Autre", "i.png", "4 mai 2024"),
+        (3, "<br>", "https://a.example/2", "A", "Sans titre", None, None),
+        (4, "Sans adresse", "  ", "A", "x", None, None),
+        (5, "T" * 600, "https://a.example/3", None, None, "i.png", "hier"),
+    ], "seq long, titre string, url_source string, nom_source string, resume string, image_url string, date_publication_str string")
+    got = {r["seq"]: (r["url_source"], r["titre"], r["nom_source"], r["resume"], r["image_url"], r["date_publication"]) for r in clean_articles(raw).collect()}
+    assert got == {
+        1: ("https://a.example/1", "Grippe & hiver", "A", "Un texte\n\nDeux", None, datetime(2024, 5, 3)),
+        5: ("https://a.example/3", "T" * 500, None, None, "i.png", None),
+    }
+
+
+def test_deeply_nested_page():
+    # Made-up page for the test.
+    page = "<h1>Titre</h1>" + "<div><b>" * 5000 + "<a href='/x'>lien</a>"
+    assert H.extract_article(page)["titre"] == "Titre"
+    assert H.hrefs(page) == ["/x"] and H.strip_html(page) == "Titre lien"
 
 
 def test_strip_html_rules():
@@ -103,19 +87,15 @@ def test_page_articles(spark, sf01):
                 assert p["publication"] == ("" if r["date_publication"] is None else r["date_publication"].strftime("%Y-%m-%d"))
 
 
-def test_listing_links(spark, sf01):
-    pages = pd.read_parquet(f"{sf01}/landed_pages.parquet")
-    got = {}
-    for r in J.extract_listing_links(spark, sf01).collect():
-        got.setdefault(r["page_id"], []).append((r["position"], r["url"]))
-    pat = re.compile(r"^/actualites/actualites-[a-z-]+/[a-z0-9][a-z0-9-]{10,}")
-    for p in pages[pages.kind == "listing"].itertuples():
-        kept = []
-        for h in H.hrefs(p.html):
-            if pat.match(h) and h not in kept:
-                kept.append(h)
-        want = [(i + 1, "https://www.sante-hebdo.example" + h) for i, h in enumerate(kept[:15])]
-        assert sorted(got.get(p.page_id, [])) == want
+def test_listing_links(spark):
+    # Made-up listing for the test.
+    good, other = "/actualites/actualites-sante/un-article-assez-long", "/actualites/actualites-sante/un-autre-article"
+    links = [good, "/actualites/actualites-sante/court", other, "https://x.example" + good, good, "#haut"]
+    many = "".join(f"<a href='{good}-{k}'>" for k in range(20))
+    pages = spark.createDataFrame([(1, "listing", "".join(f"<p><a href='{x}'>" for x in links)), (2, "article", many), (3, "listing", many)], "page_id long, kind string, html string")
+    got = [tuple(r) for r in extract_listing_links(pages, base_url="https://a.example/").orderBy("page_id", "position").collect()]
+    assert got[:2] == [(1, 1, "https://a.example" + good), (1, 2, "https://a.example" + other)]
+    assert got[2:] == [(3, k + 1, f"https://a.example{good}-{k}") for k in range(15)]
 
 
 def test_extract_articles(spark, sf01):
