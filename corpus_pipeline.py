@@ -34,11 +34,12 @@ def one_of_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> D
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Cuts passages of 50 words or more that an earlier document has; emptied documents go."""
-    carry = [c for c in docs.columns if c not in ("doc_id", "text")]
-    cut = passages.remove_repeats(docs, carry=carry).where("n_removed = 0 or n_removed < n_words")
-    text = F.col("kept_text")
-    columns = {"text": text, "n_chars": F.when(F.col("n_removed") > 0, F.length(text)).otherwise(F.col("n_chars")).cast("long")} if "n_chars" in carry else {"text": text}
-    return cut.select(*[columns[c].alias(c) if c in columns else F.col(f"`{c}`") for c in docs.columns])
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("_row")
+    cut = passages.remove_repeats(docs.select("doc_id", "text", row), carry=["_row"]).where("n_removed = 0 or n_removed < n_words")
+    columns = {c: F.col(f"_row.`{c}`") for c in docs.columns if c != "text"} | {"text": F.col("kept_text")}
+    if "n_chars" in columns:
+        columns["n_chars"] = F.when(F.col("n_removed") > 0, F.length("kept_text")).otherwise(columns["n_chars"]).cast("long")
+    return cut.select(*[columns[c].alias(c) for c in docs.columns])
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
