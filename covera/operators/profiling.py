@@ -137,6 +137,7 @@ def cost_density(portfolio: DataFrame, bins: int = HIST_BINS, points: int = KDE_
 
     The kernel sum runs over distinct (group, cost) values weighted by their counts, each
     exploded onto the fixed evaluation grid, so the work is distinct values x grid points.
+    A group whose costs are all equal has no density (null).
     """
     x = F.col("cout_predit").cast("double")
     grp = F.array(F.lit("all"), F.when(F.col("fumeur"), F.lit("fumeur=true")).otherwise(F.lit("fumeur=false")))
@@ -146,7 +147,7 @@ def cost_density(portfolio: DataFrame, bins: int = HIST_BINS, points: int = KDE_
     stats = (stats.withColumn("w", (F.col("x_max") - F.col("x_min")) / F.lit(float(bins)))
              .withColumn("h", F.col("s") * F.pow(F.col("n").cast("double"), F.lit(-0.2))))
     j = long.join(stats, "grp")
-    raw_bin = F.floor((F.col("x") - F.col("x_min")) / F.col("w")).cast("int")
+    raw_bin = F.floor(F.try_divide(F.col("x") - F.col("x_min"), F.col("w"))).cast("int")
     b = F.when(F.col("w") > 0, F.least(raw_bin, F.lit(bins - 1))).otherwise(F.lit(0))
     counts = j.groupBy("grp", b.alias("idx")).agg(F.count(F.lit(1)).alias("count"))
     grid = stats.select("grp", "n", "x_min", "w", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("idx"))
@@ -158,7 +159,7 @@ def cost_density(portfolio: DataFrame, bins: int = HIST_BINS, points: int = KDE_
     kj = (distinct.join(stats.select("grp", "n", "x_min", "x_max", "h"), "grp")
           .select("grp", "x", "c", "n", "x_min", "x_max", "h", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("idx"))
           .withColumn("xj", F.col("x_min") + F.col("idx") * (F.col("x_max") - F.col("x_min")) / F.lit(float(points - 1))))
-    z = (F.col("xj") - F.col("x")) / F.col("h")
+    z = F.try_divide(F.col("xj") - F.col("x"), F.col("h"))
     kde = (kj.groupBy("grp", "idx").agg(
         F.first("xj").alias("x"),
         F.sum(F.col("c") * F.exp(-z * z / F.lit(2.0))).alias("_s"), F.first("n").alias("n"), F.first("h").alias("h"))

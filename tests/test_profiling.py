@@ -130,3 +130,10 @@ def test_fit_sample_distributions(spark, sf01):
              & (np.floor(lab.bmi * 100 + 0.5) / 100).between(10, 80) & (lab.children >= 0)]
     age_mean = [r["value"] for r in out if r["measure"] == "age_mean"][0]
     assert math.isclose(age_mean, ok.age.mean(), rel_tol=1e-9)
+
+
+def test_cost_density_of_equal_costs(spark):
+    costs = spark.createDataFrame([(100.0, True), (100.0, True), (50.0, False), (80.0, False)], "cout_predit double, fumeur boolean")
+    rows = P.cost_density(costs).where("grp = 'fumeur=true'").collect()
+    assert rows and all(r["density"] is None for r in rows)
+    assert sum(r["count"] for r in rows if r["kind"] == "hist") == 2
