@@ -364,14 +364,14 @@ def accepted_sample(sample: DataFrame, regions: DataFrame) -> tuple[DataFrame, D
     names = regions.select(F.col("nom_region").alias("region_name"), "region_id")
     df = (sample.withColumn("sex_label", sex).withColumn("smoker_label", smoker).withColumn("region_name", region)
           .join(names, "region_name", "left")
-          .withColumn("imc", half_up(F.col("bmi"), 2).cast("decimal(5,2)")))
+          .withColumn("imc", half_up(F.col("bmi"), 2).try_cast("decimal(5,2)")))
     reason = (F.when(F.col("age").isNull() | F.col("bmi").isNull() | F.col("children").isNull(), F.lit("missing value"))
               .when(F.col("sex_label").isNull() | ~F.col("sex_label").isin(*SAMPLE_SEX), F.lit("unknown sex label"))
               .when(F.col("smoker_label").isNull() | ~F.col("smoker_label").isin(*SAMPLE_SMOKER),
                     F.lit("unknown smoker label"))
               .when(F.col("region_id").isNull(), F.lit("unknown region"))
               .when((F.col("age") < 18) | (F.col("age") > 120), F.lit("age outside 18-120"))
-              .when((F.col("imc") < 10) | (F.col("imc") > 80), F.lit("imc outside 10-80"))
+              .when(F.col("imc").isNull() | (F.col("imc") < 10) | (F.col("imc") > 80), F.lit("imc outside 10-80"))
               .when(F.col("children") < 0, F.lit("negative children")))
     tagged = df.withColumn("reason", reason)
     rejected = tagged.where(F.col("reason").isNotNull()).select("line_no", "reason")
