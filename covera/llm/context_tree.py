@@ -14,6 +14,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,43 +24,85 @@ from covera.llm.common import ByteGrams, distinct_sums, in_blocks, looked_up, pa
 _WORDS, _BYTES = 0, 1
 
 
-def _log_gamma(x: Column) -> Column:
+def _log_gamma(x, log):
     """Logarithm of the gamma function for x > 0: Stirling's series at x + 7, then stepped down."""
     y = x + 7
     steps = x * (x + 1) * (x + 2) * (x + 3) * (x + 4) * (x + 5) * (x + 6)
-    return (y - 0.5) * F.log(y) - y + 0.5 * math.log(2 * math.pi) + 1 / (12 * y) - 1 / (360 * y * y * y) - F.log(steps)
+    return (y - 0.5) * log(y) - y + 0.5 * math.log(2 * math.pi) + 1 / (12 * y) - 1 / (360 * y * y * y) - log(steps)
 
 
-def _estimate(nodes: DataFrame) -> DataFrame:
-    """Adds `kt`, the log-probability of a node's decisions, from the counts of zeros and ones."""
-    zeros, ones = F.col("zeros").cast("double"), F.col("ones").cast("double")
-    return nodes.withColumn("kt", _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - math.log(math.pi) - _log_gamma(zeros + ones + 1))
+def _estimate(zeros, ones, log):
+    """Log-probability of a node's decisions, from the counts of zeros and ones."""
+    return _log_gamma(zeros + 0.5, log) + _log_gamma(ones + 0.5, log) - math.log(math.pi) - _log_gamma(zeros + ones + 1, log)
 
 
-def _decisions(grams: DataFrame) -> DataFrame:
-    """Eight rows per byte run: its context, the decision's place in the byte, and the bit."""
-    bits = grams.select("*", F.explode(F.sequence(F.lit(0), F.lit(7))).alias("bit"))
-    byte = "(key & 255)"
-    return bits.selectExpr("key", "n", "shiftright(key, 8) as context", f"shiftleft(1L, bit) | shiftrightunsigned({byte}, 8 - bit) as place", f"shiftrightunsigned({byte}, 7 - bit) & 1 as one")
+class _Subtrees:
+    """The nodes below contexts of `top` bytes, for all runs that end such a context.
 
+    A node is one integer: its context, then the decision's place in the byte.  `levels` goes
+    from the longest contexts to those of `top` bytes; each level has its nodes, their counts
+    of zeros and ones, `code` (mixed log-probability), `own` (the share of the node's own
+    estimate) and `up` (where the level below finds its parent).
+    """
 
-def context_tree(grams: DataFrame, depth: int) -> DataFrame:
+    def __init__(self, keys: np.ndarray, n: np.ndarray, depth: int, top: int):
+        bits, byte = np.arange(8), (keys & 255)[:, None]
+        self.one = ((byte >> (7 - bits)) & 1).ravel().astype(bool)
+        up, nodes = pd.factorize((((keys >> 8) << 8)[:, None] | (1 << bits) | (byte >> (8 - bits))).ravel())
+        n = np.repeat(n, 8)
+        zeros, ones = (np.bincount(up, n * chosen, len(nodes)) for chosen in (~self.one, self.one))
+        code, own = _estimate(zeros, ones, np.log), np.ones(len(nodes))
+        self.levels = [(nodes, zeros, ones, code, own, up)]
+        for length in range(depth - 1, top - 1, -1):
+            up, nodes = pd.factorize(nodes & (256 ** (length + 1) - 1))
+            zeros, ones, below = (np.bincount(up, x, len(nodes)) for x in (zeros, ones, code))
+            alone = _estimate(zeros, ones, np.log)
+            code, own = np.logaddexp(below, alone) - math.log(2), 1 / (1 + np.exp(np.minimum(below - alone, 700)))
+            self.levels.append((nodes, zeros, ones, code, own, up))
+
+    def chances(self, p: np.ndarray, rest: np.ndarray) -> np.ndarray:
+        """log10 probability of each run's last byte.
+
+        p and rest belong to the nodes of the last level: the chance of a one as mixed down to
+        there, and the share that is left to longer contexts.
+        """
+        up = self.levels[-1][-1]
+        for _, zeros, ones, _, own, next_up in reversed(self.levels[:-1]):
+            p, rest = p[up] + rest[up] * own * (ones + 0.5) / (zeros + ones + 1), rest[up] * (1 - own)
+            up = next_up
+        return np.log10(np.where(self.one, p[up], 1 - p[up])).reshape(-1, 8).sum(axis=1)
+
+
+def context_tree(grams: DataFrame, depth: int, task_runs: int = 250_000) -> DataFrame:
     """log10 probability `value` of the last byte of every run `key`, given the others.
 
     grams: key (runs of depth + 1 bytes) and n, their count in the training texts, 0 for runs
-    that only have to be scored.
+    that only have to be scored.  Runs are dealt by the last three bytes of their context, about
+    task_runs to a task, which holds whole subtrees.  Contexts of up to three bytes are few, and
+    are mixed as tables.
     """
-    decisions = _decisions(grams)
-    counted = decisions.groupBy("context", "place").agg(F.sum(F.expr("if(one = 0, n, 0)")).alias("zeros"), F.sum(F.expr("if(one = 1, n, 0)")).alias("ones"))
-    levels = {depth: stored(_estimate(counted).withColumn("code", F.col("kt")).withColumn("own", F.lit(1.0)), "context-tree")}
-    for d in range(depth - 1, -1, -1):
+    top = min(3, depth)
+    tasks = F.lit(-(-grams.count() // task_runs) or 1)
+
+    def task(context: Column) -> Column:
+        return F.pmod(F.xxhash64(context), tasks).cast("int").alias("task")
+
+    dealt = grams.select("key", "n", task(F.shiftright("key", 8).bitwiseAND(256**top - 1)))
+
+    def roots(table: pa.Table) -> pa.Table:
+        nodes, zeros, ones, code, own, _ = _Subtrees(table.column("key").to_numpy(), table.column("n").to_numpy(), depth, top).levels[-1]
+        return pa.table({"context": nodes >> 8, "place": nodes & 255, "zeros": zeros, "ones": ones, "code": code, "own": own})
+
+    levels = {top: stored(dealt.groupBy("task").applyInArrow(roots, "context long, place long, zeros double, ones double, code double, own double"), "context-tree")}
+    for d in range(top - 1, -1, -1):
         above = levels[d + 1].groupBy(F.col("context").bitwiseAND(256**d - 1).alias("context"), "place").agg(
             F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum("code").alias("below"))
-        apart = F.col("below") - F.col("kt")
-        mixed = F.greatest("below", "kt") + F.log1p(F.exp(-F.abs(apart))) - math.log(2)
-        levels[d] = stored(_estimate(above).withColumn("code", mixed).withColumn("own", 1 / (1 + F.exp(F.least(apart, F.lit(700.0))))), "context-tree")
+        alone = above.withColumn("alone", _estimate(F.col("zeros"), F.col("ones"), F.log))
+        apart = F.col("below") - F.col("alone")
+        mixed = F.greatest("below", "alone") + F.log1p(F.exp(-F.abs(apart))) - math.log(2)
+        levels[d] = stored(alone.select("context", "place", "zeros", "ones", mixed.alias("code"), (1 / (1 + F.exp(F.least(apart, F.lit(700.0))))).alias("own")), "context-tree")
     path = None
-    for d in range(depth + 1):
+    for d in range(top + 1):
         ones = (F.col("ones") + 0.5) / (F.col("zeros") + F.col("ones") + 1)
         node = levels[d].select("context", "place", (F.col("own") * ones).alias("p"), (1 - F.col("own")).alias("rest"))
         if path is not None:
@@ -67,8 +110,15 @@ def context_tree(grams: DataFrame, depth: int) -> DataFrame:
             joined = node.join(parent, (F.col("context").bitwiseAND(256 ** (d - 1) - 1) == F.col("up")) & (F.col("place") == F.col("up_place")))
             node = joined.select("context", "place", (F.col("up_p") + F.col("up_rest") * F.col("p")).alias("p"), (F.col("up_rest") * F.col("rest")).alias("rest"))
         path = node
-    chance = F.expr("if(one = 1, p, 1 - p)")
-    return decisions.join(path, ["context", "place"]).groupBy("key").agg(F.sum(F.log10(chance)).alias("value"))
+
+    def chances(table: pa.Table, mixed: pa.Table) -> pa.Table:
+        keys = table.column("key").to_numpy()
+        trees = _Subtrees(keys, table.column("n").to_numpy(), depth, top)
+        at = pd.Index((mixed.column("context").to_numpy() << 8) | mixed.column("place").to_numpy()).get_indexer(trees.levels[-1][0])
+        return pa.table({"key": keys, "value": trees.chances(mixed.column("p").to_numpy()[at], mixed.column("rest").to_numpy()[at])})
+
+    shared = path.select("context", "place", "p", "rest", task(F.col("context")))
+    return dealt.groupBy("task").cogroup(shared.groupBy("task")).applyInArrow(chances, "key long, value double")
 
 
 def _features(depth: int):
@@ -105,7 +155,7 @@ def score_texts(docs: DataFrame, learns: Column, depth: int = 5, carry: dict[str
     names = [id_column, *carry]
     blocks = in_blocks(docs, [id_column, "text", F.coalesce(learns, F.lit(False)).alias("learns"), *[c.alias(k) for k, c in carry.items()]])
     features = stored(blocks.select("text", "learns", "block").groupBy("block").applyInArrow(_features(depth), "block int, kind int, key long, n long"), "features")
-    totals = features.groupBy("kind", "key").agg(F.sum("n").alias("n"))
+    totals = stored(features.groupBy("kind", "key").agg(F.sum("n").alias("n")), "totals")
     words = totals.where(F.col("kind") == _WORDS)
     grams = totals.where(F.col("kind") == _BYTES).select("key", "n")
     ends = docs.where(learns).count()
