@@ -126,16 +126,17 @@ def _features(depth: int):
 
     def count(table: pa.Table) -> pa.Table:
         block = table.column("block")[0].as_py()
-        found = {_WORDS: [], _BYTES: []}
-        for batch in parts(table.to_batches()):
+        found = dict.fromkeys((_WORDS, _BYTES), (np.zeros(0, np.int64), np.zeros(0, np.int64)))
+        for batch in parts(table.to_batches(), 1_000_000):
             texts, learns = [t.lower() for t in utf8(batch)], batch.column("learns").to_numpy(zero_copy_only=False).astype(np.int64)
             words, begins = word_hashes(texts)
             grams = ByteGrams(texts, depth + 1)
-            found[_WORDS].append(distinct_sums(words.view(np.int64), np.repeat(learns, np.diff(begins))))
-            found[_BYTES].append(distinct_sums(grams.keys, np.repeat(learns, np.diff(grams.begins))))
+            # Merged part by part, so that only distinct keys stay in memory.
+            for kind, keys, begins in ((_WORDS, words.view(np.int64), begins), (_BYTES, grams.keys, grams.begins)):
+                n = np.repeat(learns, np.diff(begins))
+                found[kind] = distinct_sums(*map(np.concatenate, zip(found[kind], (keys, n))))
         tables = []
-        for kind, pairs in found.items():
-            keys, n = distinct_sums(*map(np.concatenate, zip(*pairs)))
+        for kind, (keys, n) in found.items():
             tables.append(pa.table({"block": np.full(len(keys), block, np.int32), "kind": np.full(len(keys), kind, np.int32), "key": keys, "n": n}))
         return pa.concat_tables(tables)
 
