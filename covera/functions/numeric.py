@@ -33,9 +33,10 @@ def ratio_half_up(num: Column, den: Column, digits: int, num_scale: int = 0) ->
 
     ``num`` and ``den`` are long sums; the result is a double, null when ``den`` is 0 or null.
     """
+    # Decimals: twice a sum of cents, scaled, outgrows a long on large books.
     big = F.lit(10 ** num_scale)
-    top = F.lit(2) * num.cast("long") * F.lit(10 ** digits) + den.cast("long") * big
-    bottom = F.when(den > 0, F.lit(2) * den.cast("long") * big)
+    top = num.cast("decimal(38,0)") * F.lit(2 * 10 ** digits) + den.cast("decimal(38,0)") * big
+    bottom = F.when(den > 0, den.cast("decimal(38,0)") * (big * 2))
     q = floor_div(top, bottom)
     return F.when(den > 0, q.cast("double") / F.lit(float(10 ** digits)))
 

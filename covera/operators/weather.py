@@ -7,7 +7,7 @@ the lines that load and sends every other line to quarantine with a reason.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from covera.functions import rules
@@ -20,13 +20,19 @@ READING_COLUMNS = ["landing_id", "region_id", "temperature_moy", "humidite_moy",
                    "date_collecte"]
 
 
+def _is_json_object(text: Column) -> Column:
+    """Whether the whole text is one JSON object; Spark's own readers ignore what follows it."""
+    alone = F.size(F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>")) == 1
+    return F.coalesce(F.json_object_keys(text).isNotNull() & alone, F.lit(False))
+
+
 def parse_weather(landing: DataFrame, regions: DataFrame) -> DataFrame:
     """Every landing line with its parsed reading and, when it cannot load, a reason."""
     names = regions.select(F.col("nom_region").alias("_name"), "region_id")
     p = F.from_json(F.col("payload"), PAYLOAD_SCHEMA)
     df = (landing.join(names, landing["nom_region"] == names["_name"], "left").drop("_name")
           .withColumn("_p", p)
-          .withColumn("_obj", F.json_object_keys(F.col("payload")).isNotNull()))
+          .withColumn("_obj", _is_json_object(F.col("payload"))))
     temp, hum, rain = F.col("_p.main.temp"), F.col("_p.main.humidity"), F.col("_p.rain.`1h`")
     reason = (F.when(F.col("region_id").isNull(), F.lit("unknown region"))
               .when(F.col("payload").isNull(), F.lit("missing payload"))
@@ -35,13 +41,14 @@ def parse_weather(landing: DataFrame, regions: DataFrame) -> DataFrame:
               .when(hum.isNull(), F.lit("missing main.humidity"))
               .when((temp < -50) | (temp > 60), F.lit("temperature out of range"))
               .when((hum < 0) | (hum > 100), F.lit("humidity out of range"))
-              .when(rain < 0, F.lit("negative rain")))
+              .when(rain < 0, F.lit("negative rain"))
+              .when(half_up(rain, 2) >= 1000, F.lit("rain out of range")))
     when_ = F.coalesce(F.col("collected_at"), F.col("batch_ts"))
     return df.select(
         "landing_id", "batch_ts", "nom_region", "payload", "collected_at", "region_id",
-        half_up(temp, 2).cast("decimal(5,2)").alias("temperature_moy"),
-        half_up(hum, 2).cast("decimal(5,2)").alias("humidite_moy"),
-        half_up(F.coalesce(rain, F.lit(0.0)), 2).cast("decimal(5,2)").alias("precipitations"),
+        half_up(temp, 2).try_cast("decimal(5,2)").alias("temperature_moy"),
+        half_up(hum, 2).try_cast("decimal(5,2)").alias("humidite_moy"),
+        half_up(F.coalesce(rain, F.lit(0.0)), 2).try_cast("decimal(5,2)").alias("precipitations"),
         rules.season(when_).alias("saison"), when_.alias("date_collecte"), reason.alias("reason"))
 
 
@@ -131,7 +138,7 @@ def weather_history(readings: DataFrame, regions: DataFrame, region: str | None
 def load_regional_stats(stats: DataFrame, regions: DataFrame, start_id: int = 0) -> tuple[DataFrame, DataFrame]:
     """(indicator rows with region ids and a new stats_id, rejected rows with a reason).
 
-    Unknown or differently written region names are dropped without error.
+    Rejected rows keep their values as they came.  Unknown or differently written region names are dropped without error.
     """
     named = stats.join(regions.select("nom_region", "region_id"), "nom_region", "inner")
     rates = ["taux_obesite", "taux_tabagisme", "taux_diabete", "taux_non_assures"]
@@ -139,14 +146,15 @@ def load_regional_stats(stats: DataFrame, regions: DataFrame, start_id: int = 0)
     bad = [F.when((r2[c] < 0) | (r2[c] > 100), F.lit(f"{c} outside 0-100")) for c in rates]
     bad += [F.when(r2["esperance_vie"] <= 0, F.lit("esperance_vie not above 0")),
             F.when(r2["medecins_pour_100k"] <= 0, F.lit("medecins_pour_100k not above 0"))]
-    df = named.select(
+    bad += [F.when(r2[c] >= limit, F.lit(f"{c} too large")) for c, limit in (("esperance_vie", 1000), ("medecins_pour_100k", 10000))]
+    checked = named.withColumn("failed", F.array_compact(F.array(*bad)))
+    rejected = checked.where(F.size("failed") > 0).withColumnRenamed("stats_id", "source_stats_id")
+    ok = checked.where(F.size("failed") == 0).select(
         F.col("stats_id").alias("source_stats_id"), "region_id",
-        *[r2[c].cast("decimal(5,2)").alias(c) for c in ["taux_obesite", "taux_tabagisme", "esperance_vie", "taux_diabete"]],
-        r2["medecins_pour_100k"].cast("decimal(6,2)").alias("medecins_pour_100k"),
-        r2["taux_non_assures"].cast("decimal(5,2)").alias("taux_non_assures"),
-        "date_extraction", F.array_compact(F.array(*bad)).alias("failed"))
-    ok = df.where(F.size("failed") == 0).drop("failed")
-    rejected = df.where(F.size("failed") > 0)
+        *[r2[c].try_cast("decimal(5,2)").alias(c) for c in ["taux_obesite", "taux_tabagisme", "esperance_vie", "taux_diabete"]],
+        r2["medecins_pour_100k"].try_cast("decimal(6,2)").alias("medecins_pour_100k"),
+        r2["taux_non_assures"].try_cast("decimal(5,2)").alias("taux_non_assures"),
+        "date_extraction")
     out = with_new_ids(ok, "stats_id", "source_stats_id", start_id)
     return out.select("stats_id", "source_stats_id", "region_id", "taux_obesite", "taux_tabagisme", "esperance_vie",
                       "taux_diabete", "medecins_pour_100k", "taux_non_assures", "date_extraction"), rejected
