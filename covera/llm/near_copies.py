@@ -2,8 +2,9 @@
 
 Documents with the same shingles are one class from the start.  Min-hash keys bring the classes
 together that may be similar: two sets of similarity 0.8 miss each other in all 40 keys with a
-chance of about one in ten million.  Keys only decide which documents are compared; they build
-families, and a family's texts meet in one task, or block by block in several if it is large.
+chance of about one in ten million.  All classes that share a key are held against each other
+by the minima they have in common, unless they are in one family already.  Families are what
+that joins; a family's texts meet in one task, or block by block in several if it is large.
 
 There a signature tree compares them exactly.  A leaf holds a few documents of similar size; each
 node has the OR of its documents' shingle bitmaps and the range of their sizes.  Two nodes are
@@ -14,15 +15,19 @@ they hold documents that are not connected yet.
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 from xxhash import xxh3_64_intdigest
 
 from covera.llm.common import parts, run_hashes, stored, type_of, utf8, word_hashes
 from covera.llm.components import connected_components
 
-_BANDS, _ROWS, _SKETCH, _BITS, _LEAF, _BLOCK = 40, 5, 64, 2048, 16, 1500
+_BANDS, _ROWS, _BITS, _LEAF, _BLOCK = 40, 5, 2048, 16, 1500
+# Two sets of similarity 0.8 have fewer than this many of their 200 minima in common with a chance of about one in ten million.
+_ALIKE = 128
 _FILTER = 2**24
 _RNG = np.random.default_rng(5)
 _FACTORS = _RNG.integers(0, 2**31, (_BANDS * _ROWS, 1), np.uint32) * np.uint32(2) + np.uint32(1)
@@ -54,7 +59,7 @@ def _signatures(k: int):
                 least = _minima(shingles)
                 keys = (least.reshape(_BANDS, _ROWS) * _WEIGHTS).sum(axis=1, dtype=np.uint64)
                 keys ^= keys >> np.uint64(29)
-                rows.append((len(shingles), np.uint64(xxh3_64_intdigest(shingles.tobytes())).astype(np.int64), (keys + np.arange(_BANDS, dtype=np.uint64)).view(np.int64), (least[:_SKETCH] & 255).astype(np.uint8).tobytes()))
+                rows.append((len(shingles), np.uint64(xxh3_64_intdigest(shingles.tobytes())).astype(np.int64), (keys + np.arange(_BANDS, dtype=np.uint64)).view(np.int64), (least & 255).astype(np.uint8).tobytes()))
             types = (pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column("id"), *[pa.array(c, t) for c, t in zip(zip(*rows), types)]], ["id", "n", "digest", "keys", "sketch"])
 
@@ -143,16 +148,58 @@ def _compare(k: int, percent: int):
     return links
 
 
+@F.pandas_udf(BooleanType())
+def _alike(sketches: pd.Series, others: pd.Series) -> pd.Series:
+    a, b = (np.frombuffer(b"".join(x), np.uint8).reshape(len(x), -1) for x in (sketches, others))
+    return pd.Series((a == b).sum(axis=1) >= _ALIKE)
+
+
+def _meet(table: pa.Table) -> pa.Table:
+    """Links between the groups of alike classes that share a key."""
+    key, group = table.column("key").to_numpy(), table.column("group").to_numpy()
+    sketches = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint8).reshape(len(key), -1)
+    order = np.lexsort((group, key))
+    cuts = np.flatnonzero(np.concatenate([[True], key[order][1:] != key[order][:-1], [True]]))
+    found = set()
+    for low, high in zip(cuts[:-1], cuts[1:]):
+        own = order[low:high]
+        names, joined = group[own], group[own].copy()
+        for k in range(len(own) - 1):
+            others = k + 1 + np.flatnonzero(joined[k + 1 :] != joined[k])
+            near = others[(sketches[own[others]] == sketches[own[k]]).sum(axis=1) >= _ALIKE]
+            if len(near):
+                found.update((int(names[k]), int(name)) for name in names[near])
+                joined[np.isin(joined, joined[near])] = joined[k]
+    a, b = np.array(sorted(found), np.int64).reshape(-1, 2).T
+    return pa.table({"a": a, "b": b})
+
+
+def _dealt(members: DataFrame, by: str, bundles: int) -> DataFrame:
+    """Members of groups (column by, with its size) for every pair of blocks that has to meet."""
+    placed = members.withColumn("blocks", F.ceil(F.col("size") / _BLOCK)).withColumn("own", F.pmod(F.xxhash64("id"), "blocks"))
+    every = placed.select("*", F.explode(F.expr("sequence(0L, blocks - 1)")).alias("other"))
+    return every.withColumns({"i": F.least("own", "other"), "j": F.greatest("own", "other"), "bundle": F.pmod(F.xxhash64(by), F.lit(bundles))}).drop("blocks", "own", "other", "size")
+
+
 def _families(classes: DataFrame) -> DataFrame:
-    """Classes that share a min-hash key with another: id, family, and the family's size."""
+    """Classes that are alike and share a min-hash key, directly or through others: id and family.
+
+    First every class meets the smallest id of each of its keys, which settles most keys.  Where
+    a key still holds several groups, all its classes meet.
+    """
     keys = classes.select("id", F.explode("keys").alias("key"))
-    first = keys.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").select("key", "first")
-    pairs = keys.join(first, "key").where("first < id").select("first", "id").distinct()
+    first = keys.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last"), F.count("*").alias("size")).where("first < last").drop("last")
+    shared = stored(keys.join(first, "key"), "shared-keys")
+    pairs = shared.where("first < id").select("first", "id").distinct()
     sketch = classes.select("id", "sketch")
     both = pairs.join(sketch, "id").join(sketch.select(F.col("id").alias("first"), F.col("sketch").alias("other")), "first")
-    # Pairs of which few minima agree are not alike; dropping them keeps families from running together.
-    alike = F.udf(lambda x, y: sum(map(int.__eq__, x, y)), "int")("sketch", "other") >= _SKETCH // 2
-    return connected_components(both.where(alike).select(F.col("id").alias("a"), F.col("first").alias("b"))).withColumnRenamed("component", "family")
+    near = connected_components(both.where(_alike("sketch", "other")).select(F.col("id").alias("a"), F.col("first").alias("b")))
+    grouped = shared.where("size > 2").join(near, "id", "left").select("id", "key", "size", F.coalesce("component", "id").alias("group"))
+    unsettled = grouped.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("key")
+    members = stored(grouped.join(unsettled, "key"), "unsettled-keys")
+    meeting = _dealt(members, "key", max(1, members.count() // _BLOCK)).join(sketch, "id")
+    more = meeting.groupBy("bundle", "i", "j").applyInArrow(_meet, "a long, b long")
+    return connected_components(near.select(F.col("id").alias("a"), F.col("component").alias("b")).unionByName(more)).withColumnRenamed("component", "family")
 
 
 def _maybe_among(source: DataFrame, members: DataFrame) -> DataFrame:
@@ -183,9 +230,7 @@ def near_copy_groups(docs: DataFrame, shingle: int = 5, percent: int = 80, id_co
     families = stored(_families(classes), "families")
     sizes = families.groupBy("family").agg(F.count("*").alias("size"))
     bundles = max(1, families.count() // _BLOCK)
-    members = families.join(sizes, "family").withColumn("blocks", F.ceil(F.col("size") / _BLOCK)).withColumn("own", F.pmod(F.xxhash64("id"), "blocks"))
-    dealt = members.select("id", "family", "own", F.explode(F.expr("sequence(0L, blocks - 1)")).alias("other"))
-    place = dealt.select("id", "family", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), F.pmod(F.xxhash64("family"), F.lit(bundles)).alias("bundle"))
+    place = _dealt(families.join(sizes, "family"), "family", bundles)
     together = _maybe_among(source, families).join(place, "id")
     links = together.groupBy("bundle", "i", "j").applyInArrow(_compare(shingle, percent), "a long, b long")
     same = able.join(classes.select("digest", "n", F.col("id").alias("b")), ["digest", "n"]).select(F.col("id").alias("a"), "b")

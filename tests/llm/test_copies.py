@@ -63,3 +63,12 @@ def test_near_copies(spark):
             old, new = max(group[a], group[b]), min(group[a], group[b])
             group = {i: new if g == old else g for i, g in group.items()}
     assert got == {i: (len(sets[i]), group[i]) for i in sets}
+
+
+def test_near_copies_that_share_words_with_many_other_texts(spark):
+    rng = random.Random(8)
+    base = [f"b{k}" for k in range(100)]
+    texts = [(k, " ".join(rng.sample(base, 48) + [f"p{k}-{n}" for n in range(52)])) for k in range(4000)]
+    texts += [(4000, " ".join(base)), (4001, " ".join(base[:-10] + [f"other{n}" for n in range(10)]))]
+    got = near_copy_groups(table(spark, texts), shingle=1).where("component_id < doc_id").collect()
+    assert [(r.doc_id, r.component_id) for r in got] == [(4001, 4000)]
