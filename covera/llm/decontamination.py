@@ -1,11 +1,10 @@
 """Benchmark leaks: passages of the documents that are nearly an item of a benchmark.
 
 Windows as long as the items slide over every text.  A window can only reach the similarity when
-enough of its shingles occur in the benchmark at all; the others are passed over.  The rest get
-64-bit SimHash fingerprints of their words.  Fingerprints are cut into `radius + 1` blocks: two
-that differ in at most `radius` bits agree in one block at least, so looking up every block
-finds all items within the radius.  The weighted Jaccard similarity of the word shingles, rare
-ones counting more, then decides.
+enough of its shingles occur in the benchmark at all; the others are passed over.  An item can
+only be reached when the text holds enough of its shingles, by weight, which an index from
+shingles to items tells.  The weighted Jaccard similarity of the word shingles, rare ones
+counting more, then decides.  Neither filter loses a leak.
 """
 
 from __future__ import annotations
@@ -23,50 +22,35 @@ from covera.llm.common import parts, run_hashes, type_of, utf8, word_hashes
 _SHINGLE = 5
 
 
-def _bits(hashes: np.ndarray) -> np.ndarray:
-    """Running sums of +1 and -1 for each of the 64 bits of the word hashes."""
-    signs = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1).astype(np.int32) * 2 - 1
-    return np.concatenate([np.zeros((1, 64), np.int32), np.cumsum(signs, axis=0, dtype=np.int32)])
-
-
-def _fingerprints(totals: np.ndarray) -> np.ndarray:
-    return np.packbits(totals > 0, axis=1).view(np.uint64).ravel()
-
-
 class ItemIndex:
-    """Benchmark items by fingerprint blocks and by shingle."""
+    """Benchmark items by shingle."""
 
-    def __init__(self, items: list[tuple[int, str]], threshold: float, radius: int):
-        self.threshold, self.radius = threshold, radius
-        self.ids, runs, prints = [], [], []
+    def __init__(self, items: list[tuple[int, str]], threshold: float):
+        self.threshold = threshold
+        self.ids, runs = [], []
         for item, text in items:
             hashes, _ = word_hashes([(text or "").encode().lower()])
             if len(hashes) >= _SHINGLE:
                 self.ids.append(item)
                 runs.append((len(hashes), np.unique(run_hashes(hashes, _SHINGLE))))
-                prints.append(_fingerprints(_bits(hashes)[-1:])[0])
-        self.runs, self.prints = runs, np.array(prints, np.uint64)
+        self.runs = runs
         self.sizes = np.unique([n for n, _ in runs]).astype(np.int64)
         held = np.unique(np.concatenate([r for _, r in runs]), return_counts=True) if runs else (np.zeros(0, np.uint64), np.zeros(0))
         self.shingles, self.weights = pd.Index(held[0]), np.log1p(len(runs) / np.maximum(held[1], 1))
         self.rarest = math.log1p(len(runs))
-        edges = np.linspace(0, 64, radius + 2).astype(int)
-        self.blocks = [(np.uint64(low), np.uint64((1 << int(high - low)) - 1)) for low, high in zip(edges[:-1], edges[1:])]
-        keys = [self.prints >> shift & mask for shift, mask in self.blocks]
-        self.tables = [(np.argsort(k, kind="stable"), np.sort(k)) for k in keys]
-
-    def _near(self, prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """All pairs of a given fingerprint and an item that differ in at most `radius` bits."""
-        found = []
-        for (shift, mask), (order, keys) in zip(self.blocks, self.tables):
-            own = prints >> shift & mask
-            low, high = np.searchsorted(keys, own), np.searchsorted(keys, own, "right")
-            n = high - low
-            row = np.repeat(np.arange(len(own)), n)
-            item = order[np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + np.repeat(low, n)]
-            close = np.bitwise_count(prints[row] ^ self.prints[item]) <= self.radius
-            found.append(row[close] * len(self.prints) + item[close])
-        return np.divmod(np.unique(np.concatenate(found)), len(self.prints))
+        codes = self.shingles.get_indexer(np.concatenate([r for _, r in runs])) if runs else np.zeros(0, np.int64)
+        items = np.repeat(np.arange(len(runs)), [len(r) for _, r in runs])
+        self.totals = np.bincount(items, self.weights[codes], len(runs))
+        self.holders = items[np.argsort(codes, kind="stable")]
+        self.begins = np.concatenate([[0], np.cumsum(held[1])]).astype(np.int64)
+
+    def _reachable(self, runs: np.ndarray) -> np.ndarray:
+        """Items of whose shingles, by weight, the given ones hold at least the threshold."""
+        codes = np.unique(self.shingles.get_indexer(runs))
+        n = self.begins[codes + 1] - self.begins[codes]
+        items = self.holders[np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + np.repeat(self.begins[codes], n)]
+        found, own = np.unique(items, return_inverse=True)
+        return found[np.bincount(own, np.repeat(self.weights[codes], n), len(found)) >= self.threshold * self.totals[found] - 1e-9]
 
     def _weights(self, runs: np.ndarray) -> np.ndarray:
         at = self.shingles.get_indexer(runs)
@@ -84,7 +68,8 @@ class ItemIndex:
         both = np.minimum(shared[ends] - shared[starts], total)
         most = both / np.maximum(total, whole[ends] - whole[starts] - (shared[ends] - shared[starts]) + total)
         best = (0.0, 0, 0)
-        for k in np.lexsort((ends, starts, -np.round(most, 12))):
+        able = np.flatnonzero(most >= self.threshold - 1e-9)
+        for k in able[np.lexsort((ends[able], starts[able], -np.round(most[able], 12)))]:
             if most[k] < max(best[0], self.threshold) - 1e-9 or best[0] > most[k] - 1e-9:
                 break
             window, first = np.unique(runs[starts[k] : ends[k]], return_index=True)
@@ -93,27 +78,22 @@ class ItemIndex:
             best = max(best, (float(common / (weight.sum() + total - common)), -int(starts[k]), int(ends[k] - starts[k])))
         return best
 
-    def leaks(self, hashes: np.ndarray, runs: np.ndarray, known: np.ndarray) -> list[tuple[int, int, int, float]]:
+    def leaks(self, runs: np.ndarray, known: np.ndarray) -> list[tuple[int, int, int, float]]:
         """(item, first word, words, similarity) of each item that a text holds, where it fits best.
 
         known marks the text's shingles that occur in the benchmark.
         """
-        hits, sums = np.concatenate([[0], np.cumsum(known)]), _bits(hashes)
-        lengths = (self.sizes[self.sizes <= len(hashes)] - _SHINGLE + 1).tolist()
-        places = [np.flatnonzero(hits[n:] - hits[:-n] >= self.threshold * n) for n in lengths]
+        hits = np.concatenate([[0], np.cumsum(known)])
+        lengths = [n for n in (self.sizes - _SHINGLE + 1).tolist() if n <= len(runs)]
+        places = [np.flatnonzero(hits[n:] - hits[:-n] >= self.threshold * n - 1e-9) for n in lengths]
         starts = np.concatenate([np.zeros(0, np.int64), *places])
         ends = np.concatenate([np.zeros(0, np.int64), *[p + n for p, n in zip(places, lengths)]])
-        found = [(np.zeros(0, np.int64),) * 3]
-        for low in range(0, len(starts), 20_000):
-            begin, end = starts[low : low + 20_000], ends[low : low + 20_000]
-            rows, items = self._near(_fingerprints(sums[end + _SHINGLE - 1] - sums[begin]))
-            found.append((items, begin[rows], end[rows]))
-        items, starts, ends = map(np.concatenate, zip(*found))
-        weights, out = self._weights(runs) if len(items) else None, []
-        for item in np.unique(items).tolist():
-            own = items == item
-            share, start, n = self._best(item, starts[own], ends[own], runs, weights)
-            if share >= self.threshold:
+        if not len(starts):
+            return []
+        weights, out = self._weights(runs), []
+        for item in self._reachable(runs[known]).tolist():
+            share, start, n = self._best(item, starts, ends, runs, weights)
+            if share >= self.threshold - 1e-9:
                 out.append((self.ids[item], -start, n + _SHINGLE - 1, min(share, 1.0)))
         return out
 
@@ -123,19 +103,19 @@ class ItemIndex:
         known = self.shingles.get_indexer(runs) >= 0 if len(self.ids) else np.zeros(len(runs), bool)
         totals = np.concatenate([[0], np.cumsum(known)])
         ends = np.maximum(begins[1:] - _SHINGLE + 1, begins[:-1]).clip(max=len(runs))
-        return [self.leaks(hashes[a:b], runs[a:e], known[a:e]) if e > a and totals[e] > totals[a] else [] for a, b, e in zip(begins[:-1], begins[1:], ends)]
+        return [self.leaks(runs[a:e], known[a:e]) if e > a and totals[e] > totals[a] else [] for a, e in zip(begins[:-1], ends)]
 
 
-def _passes(benchmark: DataFrame, threshold: float, radius: int, items_per_pass: int):
+def _passes(benchmark: DataFrame, threshold: float, items_per_pass: int):
     """Shared indexes of at most about items_per_pass items each, which bounds what is sent out."""
     items = benchmark.select("item_id", "text").where("text is not null")
     n = -(-items.count() // items_per_pass)
     for k in range(n):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n)) == k).collect()
-        yield benchmark.sparkSession.sparkContext.broadcast(ItemIndex([tuple(r) for r in rows], threshold, radius))
+        yield benchmark.sparkSession.sparkContext.broadcast(ItemIndex([tuple(r) for r in rows], threshold))
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8, radius: int = 12, items_per_pass: int = 20_000, id_column: str = "doc_id") -> DataFrame:
+def find_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8, items_per_pass: int = 20_000, id_column: str = "doc_id") -> DataFrame:
     """One row per document and benchmark item that it holds: id, item_id, first_word, n_words, similarity.
 
     A-Z count as a-z.  Items with fewer than five words, null texts and texts shorter than an
@@ -144,7 +124,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8, ra
     """
     schema = f"`{id_column}` {type_of(docs, id_column)}, item_id {type_of(benchmark, 'item_id')}, first_word long, n_words long, similarity double"
     found = docs.sparkSession.createDataFrame([], schema)
-    for shared in _passes(benchmark, threshold, radius, items_per_pass):
+    for shared in _passes(benchmark, threshold, items_per_pass):
 
         def search(batches, shared=shared):
             for batch in parts(batches):
@@ -157,9 +137,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8, ra
     return found
 
 
-def without_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8, radius: int = 12, items_per_pass: int = 20_000) -> DataFrame:
+def without_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8, items_per_pass: int = 20_000) -> DataFrame:
     """The documents that hold no benchmark item, with all their columns; see find_leaks."""
-    for shared in _passes(benchmark, threshold, radius, items_per_pass):
+    for shared in _passes(benchmark, threshold, items_per_pass):
 
         def clean(batches, shared=shared):
             for batch in parts(batches):

@@ -54,6 +54,19 @@ def test_benchmark_leaks(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [3, 4, 900, 901, 902, 902]
 
 
+def test_benchmark_leaks_with_a_changed_beginning_or_end(spark):
+    rng = random.Random(5)
+    items = [[f"q{rng.randrange(90_000)}" for _ in range(rng.randrange(40, 200))] for _ in range(200)]
+    texts = []
+    for k, item in enumerate(items):
+        n = (len(item) - 4) // 9
+        other = [f"r{k}-{i}" for i in range(n)]
+        texts.append((k, " ".join(other + item[n:] if k % 2 else item[:-n] + other)))
+    benchmark = spark.createDataFrame([(k, " ".join(item)) for k, item in enumerate(items)], "item_id long, text string")
+    got = {(r.doc_id, r.item_id) for r in decontamination.find_leaks(table(spark, texts), benchmark).collect()}
+    assert got == {(k, k) for k in range(200)}
+
+
 def test_license_phrases(spark):
     texts = [(1, "The MIT License, and the Apache-License. mit license"), (2, "GNU General Public License"), (3, "permit license"), *ODD]
     got = {r.doc_id: (r.n_words, r.n_base, r.first_word, r.last_word, r.base_labels) for r in licenses.scan_licenses(table(spark, texts)).collect()}
