@@ -100,17 +100,17 @@ def worker_parser(key: str, samples: dict[str, str]) -> Parser:
 def learn(labelled: DataFrame, texts_per_language: int = 300, chars_per_text: int = 3_000, phrase_chars: int = 40_000) -> dict[str, str]:
     """Sample text per language from rows with `text` and `lang`.
 
-    The sample is bounded: at most texts_per_language texts, chars_per_text characters of
+    The sample is bounded: at most texts_per_language distinct texts, chars_per_text characters of
     each, and phrase_chars characters of distinct words in all.  Texts are taken in the order
     of their hash, so reruns agree.  Rows with a null in either column are left out.
     """
     rows = labelled.select("lang", "text").where("lang is not null and text is not null")
-    sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    order = F.xxhash64("text", F.lit(7))
+    sizes = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count_distinct(order).alias("n")).collect()}
     if not sizes:
         return {}
-    order = F.xxhash64("text", F.lit(7))
     share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, 4 * texts_per_language / n))])
-    few = rows.where(F.pmod(order, F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000)
+    few = rows.where(F.pmod(order, F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000).distinct()
     ranked = few.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(order)))
     sample = ranked.where(F.col("rank") <= texts_per_language).select("lang", "rank", F.substring("text", 1, chars_per_text).alias("text"))
     words: dict[str, dict[str, None]] = {lang: {} for lang in sizes}

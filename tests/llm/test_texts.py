@@ -26,6 +26,12 @@ def test_languages_of_held_out_texts(spark):
     assert {got[i].lang_pred for i, _ in ODD} == {"und"}
 
 
+def test_language_samples_count_copies_once(spark):
+    texts = [f"{a}{b} {b}{a}{a}" for a in "abcdefghij" for b in "klmnopqrst"]
+    docs = spark.createDataFrame([(t, "aa") for t in texts], "text string, lang string").crossJoin(spark.range(200)).drop("id")
+    assert set(language.learn(docs)["aa"].split()) == set(" ".join(texts).split())
+
+
 def test_token_counts_match_best_segmentation(spark):
     pieces = {bytes([b]): -6.0 for b in range(256)} | {b"ab": -7.0, b"abc": -7.5, b" ab": -8.0, b"cab": -7.2}
     got = {r.doc_id: r.n_tokens for r in tokens.count_tokens(table(spark, [(1, "abcab"), (2, "ab ab"), (3, "x"), *ODD]), pieces).collect()}
