@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from covera.llm import context_tree, decontamination, language, licenses, mixing, near_copies, passages, perplexity, repetition, tokens
+from covera.llm import alignment, context_tree, decontamination, language, licenses, mixing, near_copies, passages, perplexity, phrases, repetition, tokens
 from covera.llm.common import remainder
 
 
@@ -29,6 +29,22 @@ def count_tokens(spark: SparkSession, base_dir: str, vocabulary: str | None = No
     return tokens.count_tokens(_documents(spark, base_dir), tokens.read_vocabulary(path))
 
 
+def _tokenizer(name: str, path: str | None) -> bytes:
+    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], name), "rb") as file:
+        return file.read()
+
+
+def align_tokenizers(spark: SparkSession, base_dir: str, pairs: str | None = None, pieces: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level BPE and of a piece model line up in every document."""
+    files = _tokenizer("byte_bpe_50k.json", pairs), _tokenizer("piece_bpe_32k.model", pieces)
+    return alignment.align_tokenizers(_documents(spark, base_dir), *files)
+
+
+def mine_phrases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words keep company most."""
+    return phrases.collocations(_documents(spark, base_dir))
+
+
 def mix_sources(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many words of every document a mix with source weights 5, 2, 1, ... takes."""
     return mixing.mix_sources(_documents(spark, base_dir))
