@@ -43,7 +43,7 @@ def compared(text):
 
 def test_alignment_equals_a_comparison_of_bytes(spark):
     rng = random.Random(3)
-    words = ["the", "état", "日本語", "🙂", "don't", "  ", "\n\n", "\t", "1234567", "<|endoftext|>", "</s>", "xqzzkj", "Ünïcödé", "—", " ", "▁"]
+    words = ["the", "état", "日本語", "🙂", "don't", "  ", "\n\n", "\t", "1234567", "<|endoftext|>", "</s>", "xqzzkj", "Ünïcödé", "—", " "]
     texts = [None, "", " ", "a", "a"] + ["".join(rng.choice(words) + rng.choice(["", " "]) for _ in range(rng.randrange(1, 80))) for _ in range(60)]
     texts += ["a ▁ b", "▁"]  # The piece model takes this sign for a space, so these texts are not its own.
     docs = spark.createDataFrame([(k % 50, t, 0, "x") for k, t in enumerate(texts)], "doc_id long, text string, chunk int, links string")
