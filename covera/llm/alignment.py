@@ -200,6 +200,6 @@ def align_tokenizers(docs: DataFrame, pairs: bytes, pieces: bytes, id_column: st
     highest = totals.groupBy("b").agg(F.max("total").alias("highest"))
     judged = totals.join(F.broadcast(highest), "b").select("id_pair", "total", (F.col("total") == F.col("highest")).alias("best"))
     places = linked.join(judged, "id_pair").select("chunk", "place", "total", "best")
-    rows = encoded.where("ids is null").select("chunk", "links", *[F.col(f"`{n}`") for n in names])
+    rows = encoded.where("ids is null").select(F.col("chunk").alias("own_chunk"), "links", *[F.col(f"`{n}`") for n in names])
     out = f"{kind}{', groups string' if with_groups else ''}, n_links long, n_best long, count_sum long"
-    return rows.groupBy("chunk").cogroup(places.groupBy("chunk")).applyInArrow(_summed(names), out)
+    return rows.groupBy("own_chunk").cogroup(places.groupBy("chunk")).applyInArrow(_summed(names), out)
