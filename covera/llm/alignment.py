@@ -65,57 +65,40 @@ def _loaded(pairs: bytes, pieces: bytes) -> tuple:
     return a, b, *lengths, *[list(map(str, range(len(x)))) for x in lengths]
 
 
-def cuts(ends_a: np.ndarray, ends_b: np.ndarray) -> Iterator[tuple[int, int]]:
+def cuts(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[list[int], list[int]]:
     """How many a and b tokens lie before each byte at which tokens of both end.
 
     Both lists must end at the same byte.  Ends are looked up a stretch at a time, which bounds the
     dictionaries; a stretch without a common end is made longer.
     """
-    i = j = 0
+    found_a, found_b = [0], [0]
     width = _STRETCH
-    while i < len(ends_a):
-        stop = min(i + width, len(ends_a))
+    while (i := found_a[-1]) < len(ends_a):
+        j, stop = found_b[-1], min(i + width, len(ends_a))
         most = int(np.searchsorted(ends_b, ends_a[stop - 1], "right"))
         at_a = dict(zip(ends_a[i:stop].tolist(), range(i + 1, stop + 1)))
         at_b = dict(zip(ends_b[j:most].tolist(), range(j + 1, most + 1)))
         common = sorted(at_a.keys() & at_b.keys())
-        if not common:
-            width *= 2
-            continue
-        for end in common:
-            yield at_a[end], at_b[end]
-        i, j, width = at_a[common[-1]], at_b[common[-1]], _STRETCH
+        width = _STRETCH if common else 2 * width
+        found_a += map(at_a.__getitem__, common)
+        found_b += map(at_b.__getitem__, common)
+    return found_a[1:], found_b[1:]
 
 
-def _overlaps(ends_a: np.ndarray, ends_b: np.ndarray, i: int, k: int, j: int, m: int) -> Iterator[tuple[int, int]]:
-    """Overlapping tokens of a group with several tokens on both sides: a i to k, b j to m."""
-    while i < k and j < m:
-        yield i, j
-        a, b = ends_a[i], ends_b[j]
-        i, j = i + (a <= b), j + (b <= a)
+def align(a: list[int], b: list[int], ends_a: np.ndarray, ends_b: np.ndarray, names: tuple[list[str], list[str]]) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """The groups as text (`a1,a2|b1`), and the positions of linked a and b tokens.
 
-
-def align(a: list[int], b: list[int], ends_a: np.ndarray, ends_b: np.ndarray, names: tuple[list[str], list[str]]) -> tuple[list[str], list[int], list[int]]:
-    """The groups as text (`a1,a2|b1`), and the positions of the linked a and b tokens."""
-    groups, left, right = [], [], []
+    Within a group, the bytes between two neighbouring ends of any token belong to one a and one b
+    token; these are linked.
+    """
     name_a, name_b = names
-    i = j = 0
-    for k, m in cuts(ends_a, ends_b):
-        if k == i + 1 and m == j + 1:
-            groups.append(f"{name_a[a[i]]}|{name_b[b[j]]}")
-            left.append(i)
-            right.append(j)
-        else:
-            groups.append(f"{','.join([name_a[x] for x in a[i:k]])}|{','.join([name_b[x] for x in b[j:m]])}")
-            if k == i + 1 or m == j + 1:
-                left += [x for x in range(i, k) for _ in range(j, m)]
-                right += [*range(j, m)] * (k - i)
-            else:
-                for x, y in _overlaps(ends_a, ends_b, i, k, j, m):
-                    left.append(x)
-                    right.append(y)
-        i, j = k, m
-    return groups, left, right
+    last_a, last_b = cuts(ends_a, ends_b)
+    groups = [
+        f"{name_a[a[i]]}|{name_b[b[j]]}" if k - i == 1 == m - j else f"{','.join([name_a[x] for x in a[i:k]])}|{','.join([name_b[x] for x in b[j:m]])}"
+        for i, k, j, m in zip([0, *last_a], last_a, [0, *last_b], last_b)
+    ]
+    ends = np.union1d(ends_a, ends_b)
+    return groups, np.searchsorted(ends_a, ends), np.searchsorted(ends_b, ends)
 
 
 def _encoded(id_column: str, pairs, pieces, with_groups: bool):

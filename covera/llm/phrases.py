@@ -1,20 +1,19 @@
 """Phrases that recur: every n-gram is fingerprinted, only frequent ones are ever spelled out.
 
-1. Documents are dealt into blocks.  Each block counts the Rabin-Karp fingerprints of its words
-   and word pairs, which come from prefix polynomials over all word codes at once.
-2. Fingerprints that are frequent over all blocks return to the blocks that hold them.  There,
-   longer n-grams are counted if all their pairs are frequent; no other can be frequent itself.
-   Each fingerprint carries a pointer to one of its occurrences.
-3. The text behind each pointer is read, its fingerprint is checked, and the phrase is noted.
-
-Two different n-grams never count as one: the second count tells equal fingerprints apart by a
-second polynomial over other word codes, 128 bits together.
+1. Documents are dealt into blocks.  Each block counts the Rabin-Karp fingerprints of its n-grams,
+   which come from prefix polynomials over all word codes at once.
+2. The counts are added up by fingerprint.  Each frequent one points to a block that has it.
+3. That block finds the fingerprint again and reads the phrase from its text.
+
+Different n-grams with the same fingerprint are told apart by a second one, from other word codes
+and another polynomial; together they have 88 bits.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, product
 
 import numpy as np
 import pandas as pd
@@ -23,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from covera.llm.common import distinct_sums, in_blocks, parts, stored, utf8
+from covera.llm.common import in_blocks, parts, stored, utf8
 
 _BREAK = b"\xff"  # No UTF-8 text has this byte.
 _LETTERS = bytes(0xFF if chr(b) in ".,;:!?\n\x0b\x0c\r" else 32 if b == 9 else b + 32 if 65 <= b <= 90 else b for b in range(256))
@@ -54,8 +53,9 @@ class Grams:
     def __init__(self, texts: list[bytes], languages: list[str]):
         words = [split_words(t) for t in texts]
         sizes = np.array([len(w) for w in words], np.int64)
+        self.words = list(chain.from_iterable(words))
         self.begins = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)
-        flat = b"".join(map(xxh3_128_digest, chain.from_iterable(words)))
+        flat = b"".join(map(xxh3_128_digest, self.words))
         self.codes = np.frombuffer(flat, np.uint64).reshape(-1, 2)
         ends = np.frombuffer(xxh3_128_digest(_BREAK), np.uint64)
         self.text = np.repeat(np.arange(len(texts)), sizes)
@@ -78,7 +78,11 @@ class Grams:
         with np.errstate(over="ignore"):
             raw = (self.prefix[which][at + n] - self.prefix[which][at]) * self.inverse[which][at]
             mixed = (raw ^ (raw >> np.uint64(32)) ^ self.languages[at, which]) * (_BASES[which] + np.uint64(2 * n))
-            return (mixed ^ (mixed >> np.uint64(29))).view(np.int64)
+            return mixed ^ (mixed >> np.uint64(29))
+
+    def checks(self, n: int, at: np.ndarray) -> np.ndarray:
+        """A second, independent fingerprint of 24 bits."""
+        return (self.prints(n, at, 1) >> np.uint64(40)).astype(np.uint32)
 
 
 def _read(table: pa.Table) -> Iterator[tuple[pa.RecordBatch, Grams]]:
@@ -86,68 +90,95 @@ def _read(table: pa.Table) -> Iterator[tuple[pa.RecordBatch, Grams]]:
         yield batch, Grams(utf8(batch), batch.column("lang").to_pylist())
 
 
-def _pairs(table: pa.Table) -> pa.Table:
-    """Counts of the words and word pairs of a block."""
-    keys, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
-    for _, grams in _read(table):
-        found = [distinct_sums(p := grams.prints(n, grams.starts(n)), np.ones(len(p))) for n in (1, 2)]
-        keys = np.concatenate([keys, *[k for k, _ in found]])
-        counts = np.concatenate([counts, *[c for _, c in found]])
-    keys, counts = distinct_sums(keys, counts)
-    return pa.table({"block": np.full(len(keys), table.column("block")[0].as_py(), np.int32), "print": keys, "count": counts})
-
-
-def _longer(most: int):
-    """Counts and pointers of all n-grams of a block whose words and pairs are frequent."""
-
-    def count(table: pa.Table, frequent: pa.Table) -> pa.Table | None:
-        known = pd.Index(frequent.column("print").to_numpy())
-        found = []
-        for batch, grams in _read(table) if len(table) else ():
-            row = batch.column("row").to_numpy()
-            pair = np.zeros(len(grams.room) + most, bool)
-            at = grams.starts(2)
-            pair[at] = known.get_indexer(grams.prints(2, at)) >= 0
-            for n in range(most + 1):
-                if n == 0:  # All words of each text, for the size of its language.
-                    first = grams.begins[:-1]
-                    words = np.bincount(grams.text[grams.starts(1)], minlength=len(row))
-                    found.append(pd.DataFrame({"n": 0, "print": grams.languages[first, 0].view(np.int64), "other": grams.languages[first, 1].view(np.int64), "row": row, "at": 0, "count": words}))
-                    continue
-                at = grams.starts(n)
-                if n == 1:
-                    at = at[known.get_indexer(grams.prints(1, at)) >= 0]
-                for k in range(n - 1):
-                    at = at[pair[at + k]]
-                text = grams.text[at]
-                found.append(pd.DataFrame({"n": n, "print": grams.prints(n, at), "other": grams.prints(n, at, 1), "row": row[text], "at": at - grams.begins[text], "count": 1}))
-            found = [_merged(found)]
-        return pa.Table.from_pandas(found[0], preserve_index=False) if found else None
+def _packed(values: np.ndarray) -> bytes:
+    """The values byte by byte: first all lowest bytes, at last all highest ones.
+
+    High bytes of small numbers are zero, so shuffled data shrinks to what the numbers need.
+    """
+    return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
 
-    return count
 
+def _unpacked(column: pa.ChunkedArray, kind: type) -> list[np.ndarray]:
+    return [np.frombuffer(b, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel() for b in column.to_pylist()]
 
-def _merged(found: list[pd.DataFrame]) -> pd.DataFrame:
-    every = pd.concat(found, ignore_index=True)
-    groups = every.groupby(["n", "print", "other"], sort=False)
-    first = every.loc[~every.duplicated(["n", "print", "other"])].drop(columns="count").reset_index(drop=True)
-    return first.assign(count=groups["count"].sum().to_numpy())
 
+def _counted(most: int, shares: int):
+    """Counts all n-grams of a block; one row per share of the fingerprints."""
+    limits = (np.arange(1, shares, dtype=object) * 2**64 // shares).astype(np.uint64)
+
+    def count(table: pa.Table) -> pa.Table:
+        found = [(g.prints(n, at := g.starts(n)), g.checks(n, at)) for _, g in _read(table) for n in range(1, most + 1)]
+        prints, checks = (np.concatenate(x) for x in zip(*found))
+        order = np.argsort(prints)
+        prints, checks = prints[order], checks[order]
+        new = np.flatnonzero(np.concatenate([[True], (prints[1:] != prints[:-1]) | (checks[1:] != checks[:-1])])[: len(prints)])
+        counts = np.diff(np.append(new, len(prints))).astype(np.uint32)
+        prints, checks = prints[new], checks[new]
+        cuts = [0, *np.searchsorted(prints, limits).tolist(), len(prints)]
+        rows = [(k, _packed(np.diff(prints[a:b], prepend=np.uint64(0))), _packed(checks[a:b]), _packed(counts[a:b])) for k, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
+        block = table.column("block")[0].as_py()
+        columns = zip(*rows) if rows else [[]] * 4
+        return pa.table({"block": pa.array([block] * len(rows), pa.int32()), **{c: pa.array(x, t) for c, x, t in zip(("share", "prints", "checks", "counts"), columns, (pa.int32(), *[pa.binary()] * 3))}})
+
+    return count
+
+
+def _runs(*keys: np.ndarray) -> np.ndarray:
+    """Where runs of equal keys begin, and the end of the last one."""
+    changed = np.logical_or.reduce([k[1:] != k[:-1] for k in keys])
+    return np.concatenate([[0], np.flatnonzero(changed) + 1, [len(keys[0])]]) if len(keys[0]) else np.zeros(1, np.int64)
+
+
+def _frequent(least: int):
+    """The fingerprints of a share with enough occurrences over all blocks, each with one block that has it."""
+
+    def find(table: pa.Table) -> pa.Table:
+        prints = [np.cumsum(x, dtype=np.uint64) for x in _unpacked(table.column("prints"), np.uint64)]
+        blocks = np.repeat(table.column("block").to_numpy(), [len(x) for x in prints])
+        rows = [np.concatenate(prints), *(np.concatenate(_unpacked(table.column(c), np.uint32)) for c in ("checks", "counts")), blocks]
+        order = np.argsort(rows[0])
+        begins = _runs(rows[0][order])
+        enough = np.add.reduceat(rows[2][order].astype(np.int64), begins[:-1]) >= least
+        # Only the few that are left are sorted by both fingerprints.
+        prints, checks, counts, blocks = (x[order[np.repeat(enough, np.diff(begins))]] for x in rows)
+        order = np.lexsort((blocks, checks, prints))
+        begins = _runs(prints[order], checks[order])
+        totals = np.add.reduceat(counts[order].astype(np.int64), begins[:-1]) if len(order) else np.zeros(0, np.int64)
+        chosen = order[begins[:-1][totals >= least]]
+        return pa.table({"block": blocks[chosen], "print": prints[chosen].view(np.int64), "check": checks[chosen].view(np.int32), "count": totals[totals >= least]})
+
+    return find
+
+
+def _spelled(most: int):
+    """Reads the phrases of which a block has been asked for; also counts its words by language."""
+
+    def spell(table: pa.Table, asked: pa.Table) -> pa.Table | None:
+        if not len(table):
+            return None
+        prints, checks, counts = (asked.column(c).to_numpy() for c in ("print", "check", "count"))
+        prints, checks = prints.view(np.uint64), checks.view(np.uint32)
+        # Rows with the same fingerprint take turns, so that each turn's fingerprints are unique.
+        turn = pd.Series(prints).groupby(prints).cumcount().to_numpy()
+        turns = [(rows := np.flatnonzero(turn == t), pd.Index(prints[rows])) for t in range(turn.max(initial=-1) + 1)]
+        missing, out, sizes = np.ones(len(prints), bool), [], Counter()
+        for batch, grams in _read(table):
+            languages = batch.column("lang").to_pylist()
+            for lang, size in zip(languages, np.bincount(grams.text[grams.starts(1)], minlength=len(languages)).tolist()):
+                sizes[lang] += size
+            for n, (rows, wanted) in product(range(1, most + 1), turns):
+                at = grams.starts(n)
+                place = wanted.get_indexer(grams.prints(n, at))
+                at, place = at[place >= 0], rows[place[place >= 0]]
+                new = missing[place] & (grams.checks(n, at) == checks[place])
+                place, first = np.unique(place[new], return_index=True)
+                missing[place] = False
+                for k, begin in zip(place.tolist(), at[new][first].tolist()):
+                    out.append((languages[grams.text[begin]], n, b" ".join(grams.words[begin : begin + n]).decode(), int(counts[k])))
+        out += [(lang, 0, "", size) for lang, size in sizes.items()]
+        return pa.table({name: pa.array(c, t) for name, c, t in zip(("lang", "n", "phrase", "count"), zip(*out), (pa.string(), pa.int64(), pa.string(), pa.int64()))})
 
-def _spell(batches):
-    """Reads the phrases that pointers name; other texts with the same row number do not match."""
-    for batch in parts(batches):
-        out = []
-        for text, lang, pointers in zip(utf8(batch), batch.column("lang").to_pylist(), batch.column("pointers").to_pylist()):
-            words, grams = split_words(text), Grams([text], [lang])
-            for p in pointers:
-                n, at = p["n"], p["at"]
-                if n == 0:
-                    out.append((lang, 0, "", p["count"]))
-                elif at + n < len(words) and grams.prints(n, np.array([at]))[0] == p["print"]:
-                    out.append((lang, n, b" ".join(words[at : at + n]).decode(), p["count"]))
-        columns = zip(*out) if out else [[]] * 4
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.int64(), pa.string(), pa.int64()))], ["lang", "n", "phrase", "count"])
+    return spell
 
 
 def frequent_phrases(docs: DataFrame, least: int = 30, most: int = 4, lang_column: str = "lang") -> DataFrame:
@@ -157,17 +188,14 @@ def frequent_phrases(docs: DataFrame, least: int = 30, most: int = 4, lang_colum
     its words.  Words are in lower case and parted by spaces and tabs; phrases do not reach over
     punctuation or line ends.  A null language is `und`; null and empty texts hold nothing.
     """
-    source = docs.select(F.coalesce(F.col(lang_column), F.lit("und")).alias("lang"), "text", F.col("doc_id"))
-    blocks = in_blocks(source, ["lang", "text", F.xxhash64("doc_id", "lang", "text").alias("row")], 24_000_000)
-    pairs = blocks.groupBy("block").applyInArrow(_pairs, "block int, print long, count long")
-    whole = Window.partitionBy("print")
-    frequent = pairs.withColumn("total", F.sum("count").over(whole)).where(F.col("total") >= least).select("block", "print")
-    counted = blocks.groupBy("block").cogroup(frequent.groupBy("block")).applyInArrow(_longer(most), "n long, print long, other long, row long, at long, count long")
-    totals = counted.groupBy("n", "print", "other").agg(F.sum("count").alias("count"), F.min(F.struct("row", "at")).alias("first")).where((F.col("count") >= least) | (F.col("n") == 0))
-    pointers = totals.groupBy("first.row").agg(F.collect_list(F.struct("n", "print", F.col("first.at").alias("at"), "count")).alias("pointers"))
-    spelled = blocks.select("row", "lang", "text").join(pointers, "row").select("lang", "text", "pointers").mapInArrow(_spell, "lang string, n long, phrase string, count long")
-    # Rows that repeat id, language and text answer the same pointer with the same phrase.
-    return spelled.groupBy("lang", "n", "phrase").agg(F.max("count").alias("count"))
+    source = docs.select(F.coalesce(F.col(lang_column), F.lit("und")).alias("lang"), "text", "doc_id")
+    # Both passes take the same columns of the blocks, so that one shuffle of the texts serves them.
+    blocks = in_blocks(source, ["lang", "text"], 12_000_000)
+    shares = -(-(blocks.agg(F.sum(F.octet_length("text"))).first()[0] or 1) // 6_000_000)
+    packed = blocks.groupBy("block").applyInArrow(_counted(most, shares), "block int, share int, prints binary, checks binary, counts binary")
+    found = packed.groupBy("share").applyInArrow(_frequent(least), "block int, print long, check int, count long")
+    spelled = blocks.groupBy("block").cogroup(found.groupBy("block")).applyInArrow(_spelled(most), "lang string, n long, phrase string, count long")
+    return spelled.groupBy("lang", "n", "phrase").agg(F.sum("count").alias("count"))
 
 
 def collocations(docs: DataFrame, least: int = 30, most: int = 4, covered: int = 80, top: int = 2_000, lang_column: str = "lang") -> DataFrame:

@@ -62,4 +62,4 @@ def test_cuts_over_stretches(monkeypatch):
     for share in (0.9, 0.3, 0.05):
         ends = [np.append(np.flatnonzero(rng.random(500) < share) + 1, 600) for _ in "ab"]
         common = np.intersect1d(*ends)
-        assert list(alignment.cuts(*ends)) == [tuple(int(np.searchsorted(e, c)) + 1 for e in ends) for c in common]
+        assert alignment.cuts(*ends) == tuple([int(np.searchsorted(e, c)) + 1 for c in common] for e in ends)

@@ -4,6 +4,10 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
+
+from covera.llm import phrases
 from covera.llm.phrases import collocations
 
 
@@ -54,3 +58,16 @@ def test_collocations_equal_a_plain_count(spark):
 
 def test_no_documents(spark):
     assert collocations(spark.createDataFrame([], "doc_id long, text string, lang string")).collect() == []
+
+
+def test_equal_fingerprints_of_different_phrases(monkeypatch):
+    whole = phrases.Grams.prints
+    monkeypatch.setattr(phrases.Grams, "prints", lambda self, n, at, which=0: whole(self, n, at, which) << np.uint64(0 if which else 58))
+    rng = random.Random(6)
+    texts = [" ".join(rng.choice("abcdefgh") for _ in range(50)) for _ in range(20)]
+    table = pa.table({"block": pa.array([3] * 20, pa.int32()), "lang": ["en"] * 20, "text": texts})
+    counts = phrases._frequent(1)(phrases._counted(2, 1)(table))
+    assert len(np.unique(counts.column("print").to_numpy())) < len(counts)
+    got = {(r["n"], r["phrase"]): r["count"] for r in phrases._spelled(2)(table, counts).to_pylist()}
+    want = Counter((n, " ".join(w[i:i + n])) for w in map(str.split, texts) for n in (1, 2) for i in range(len(w) - n + 1))
+    assert got == {**want, (0, ""): 1000}
