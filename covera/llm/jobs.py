@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from covera.llm import alignment, context_tree, decontamination, language, licenses, mixing, near_copies, passages, perplexity, phrases, repetition, tokens
+from covera.llm import alignment, collisions, context_tree, decontamination, language, licenses, mixing, near_copies, passages, perplexity, phrases, repetition, tokens
 from covera.llm.common import remainder
 
 
@@ -82,6 +82,11 @@ def group_near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
     return near_copies.near_copy_groups(_documents(spark, base_dir))
 
 
+def drop_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of documents with nearly the same word pairs, and the one to keep of each."""
+    return collisions.near_duplicates(_documents(spark, base_dir))
+
+
 def find_benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Benchmark items that stand, nearly word for word, in a document."""
     return decontamination.find_leaks(_documents(spark, base_dir), spark.read.parquet(f"{base_dir}/benchmark.parquet"))

@@ -86,7 +86,7 @@ class Grams:
 
 
 def _read(table: pa.Table) -> Iterator[tuple[pa.RecordBatch, Grams]]:
-    for batch in parts(table.to_batches()):
+    for batch in parts(table.to_batches(), 1_500_000):
         yield batch, Grams(utf8(batch), batch.column("lang").to_pylist())
 
 
@@ -190,8 +190,8 @@ def frequent_phrases(docs: DataFrame, least: int = 30, most: int = 4, lang_colum
     """
     source = docs.select(F.coalesce(F.col(lang_column), F.lit("und")).alias("lang"), "text", "doc_id")
     # Both passes take the same columns of the blocks, so that one shuffle of the texts serves them.
-    blocks = in_blocks(source, ["lang", "text"], 12_000_000)
-    shares = -(-(blocks.agg(F.sum(F.octet_length("text"))).first()[0] or 1) // 6_000_000)
+    blocks = in_blocks(source, ["lang", "text"], 6_000_000)
+    shares = -(-(blocks.agg(F.sum(F.octet_length("text"))).first()[0] or 1) // 4_000_000)
     packed = blocks.groupBy("block").applyInArrow(_counted(most, shares), "block int, share int, prints binary, checks binary, counts binary")
     found = packed.groupBy("share").applyInArrow(_frequent(least), "block int, print long, check int, count long")
     spelled = blocks.groupBy("block").cogroup(found.groupBy("block")).applyInArrow(_spelled(most), "lang string, n long, phrase string, count long")
