@@ -6,6 +6,7 @@ import pytest
 from conftest import assert_same, duck, rows, sf_dir
 from covera.operators import maintenance as M
 from covera.plans import maintenance as J
+from covera.sources.snapshots import StoredBook
 from covera.sources.tables import Book
 
 FOLDERS = ["sf0.01", "odd"]
@@ -101,7 +102,7 @@ def test_record_predictions(spark, folder, tmp_path):
     assert_same(out, d, M.record_predictions_sql(), ordered=False)
     # A rerun on the table with the appended rows stores nothing.
     t = Book(spark, d)
-    appended = spark.read.parquet(str(tmp_path / "rp" / "predictions_appended"))
+    appended = StoredBook(spark, d, str(tmp_path / "rp")).predictions.join(Book(spark, d).predictions, "prediction_id", "left_anti")
     preds = t.predictions.unionByName(appended)
     req = M.fingerprint_requests(t.policyholders, t.regions)
     again, new_rows, _ = M.record_predictions(req, t.policyholders, preds, M.DEFAULT_AS_OF)
@@ -151,8 +152,8 @@ def test_seed_book(spark, folder, tmp_path):
 def test_reload(spark, sf01, tmp_path):
     out = J.reload_clients_from_sample(spark, sf01, out_dir=str(tmp_path / "rl"))
     assert_same(out, sf01, M.normalize_sample_sql(), ordered=False)
-    assert spark.read.parquet(str(tmp_path / "rl" / "predictions" / "v000001")).count() == 0
-    assert spark.read.parquet(str(tmp_path / "rl" / "contrats" / "v000001")).count() == 0
+    book = StoredBook(spark, sf01, str(tmp_path / "rl"))
+    assert book.predictions.count() == 0 and book.contrats.count() == 0
 
 
 def test_apply_change_feed(spark, sf01, tmp_path):
