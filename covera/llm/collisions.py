@@ -99,7 +99,8 @@ def _families(classes: DataFrame, block: int) -> DataFrame:
     grouped = shared.join(near, "id", "left").select("id", "key", "total", F.coalesce("component", "id").alias("group"))
     open_lists = grouped.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("key")
     meeting = _dealt(grouped.join(open_lists, "key"), "key", block).join(slots, "id")
-    more = meeting.groupBy("key", "i", "j").applyInArrow(_colliding, "a long, b long")
+    bundles = F.pmod(F.xxhash64("key"), F.lit(shared.count() // 20_000 + 1))
+    more = meeting.withColumn("bundle", bundles).groupBy("bundle", "i", "j").applyInArrow(_colliding, "a long, b long")
     return connected_components(near.select(F.col("id").alias("a"), F.col("component").alias("b")).unionByName(more)).withColumnRenamed("component", "family")
 
 
