@@ -18,6 +18,7 @@ from covera.operators import maintenance as M
 from covera.operators import ml
 from covera.session import new_run_dir, work_root
 from covera.sources import files
+from covera.sources.snapshots import StoredBook
 from covera.sources.tables import Book
 
 
@@ -120,41 +121,32 @@ class MissingModel(RuntimeError):
 
 def load_promoted(spark: SparkSession, registry: str) -> tuple[PipelineModel, ml.RiskModel]:
     cost_path, risk_path = f"{registry}/cout/promoted", f"{registry}/risque/promoted"
-    try:
-        return PipelineModel.load(cost_path), ml.RiskModel.load(risk_path)
-    except Exception as e:
-        raise MissingModel(f"no promoted model in {registry}") from e
+    for path in (cost_path, risk_path):
+        if not files.contents(spark, path):
+            raise MissingModel(f"no promoted model in {path}")
+    return PipelineModel.load(cost_path), ml.RiskModel.load(risk_path)
 
 
-def underwrite_book(spark: SparkSession, base_dir: str, registry: str | None = None, train_if_missing: bool = True,
+def underwrite_book(spark: SparkSession, base_dir: str, registry: str | None = None,
                     as_of: dt.datetime = M.DEFAULT_AS_OF, out_dir: str | None = None) -> DataFrame:
     """Score every active client with the promoted models, price, decide and record.
 
-    Each model is loaded once; Spark ships it to the tasks.  Scoring, pricing and decisions
-    are one narrow chain; only recording the predictions shuffles, by client.
+    Fails if no model has been promoted.  Each model is loaded once; Spark ships it to the tasks.
+    Scoring, pricing and decisions are one narrow chain; only recording the predictions shuffles, by
+    client.  Predictions are added to the book in ``out_dir``, if the client's inputs have changed.
     """
-    t = Book(spark, base_dir)
-    reg = _registry(spark, registry)
-    try:
-        cost_model, risk_model = load_promoted(spark, reg)
-    except MissingModel:
-        if not train_if_missing:
-            raise
-        enc = ml.feature_table(t.insurance_raw)[0]
-        ml.train_cost_model(spark, enc, reg)
-        ml.train_risk_model(spark, enc, reg)
-        cost_model, risk_model = load_promoted(spark, reg)
-    out = out_dir or new_run_dir(spark, "underwrite_book")
+    cost_model, risk_model = load_promoted(spark, _registry(spark, registry))
+    t = StoredBook(spark, base_dir, out_dir, "underwrite_book")
     clients = B.active(t.policyholders).join(t.regions.select("region_id", "nom_region"), "region_id", "inner")
     scored = ml.underwrite(clients, cost_model, risk_model)
-    files.write_new(scored, f"{out}/scored")
-    scored = spark.read.parquet(f"{out}/scored")
+    scored = t.report("scored", scored)
     req = scored.select("client_id", "fingerprint", "cout_predit", "score_risque", "categorie_risque", "decision",
                         "prime")
     result, new_rows, rejected = M.record_predictions(
         req, t.policyholders, t.predictions, as_of,
         outcome_columns=("cout_predit", "score_risque", "categorie_risque", "decision", "prime"))
-    files.write_new(result, f"{out}/recorded")
-    files.write_new(new_rows, f"{out}/predictions_appended")
-    files.write_new(rejected, f"{out}/rejected")
+    t.report("recorded", result)
+    t.append("predictions", new_rows)
+    t.report("rejected", rejected)
+    t.commit()
     return scored

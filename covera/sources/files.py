@@ -8,15 +8,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+
+
+def contents(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in a folder, or a file's own name; nothing if the path is missing."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [f.getPath().getName() for f in fs.listStatus(hadoop)] if fs.exists(hadoop) else []
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
+    """Whether a table is stored here.  Folders with nothing but markers or temporary files hold none."""
+    return any(not name.startswith(("_", ".")) for name in contents(spark, path))
 
 
 def read_csv(spark: SparkSession, path: str, schema: str, header: bool = True) -> DataFrame:

@@ -103,7 +103,7 @@ def test_risk_model_and_underwriting(spark, tmp_path):
     card = J.train_risk_model(spark, d, registry=reg).first()
     assert card["test_accuracy"] >= 0.80 and card["cv_acc_mean"] >= 0.80 and card["f1_macro"] >= 0.70
     J.train_cost_model(spark, d, registry=reg)
-    out = J.underwrite_book(spark, sf_dir("sf0.01"), registry=reg, train_if_missing=False,
+    out = J.underwrite_book(spark, sf_dir("sf0.01"), registry=reg,
                             out_dir=str(tmp_path / "uw"))
     n = duck(sf_dir("sf0.01"), "SELECT count(*) FROM policyholders c JOIN regions r USING (region_id) "
                                "WHERE c.date_suppression IS NULL")[0][0]
@@ -113,7 +113,7 @@ def test_risk_model_and_underwriting(spark, tmp_path):
         assert 0.25 <= r["score_risque"] <= 1.0
         assert r["prime"] == pytest.approx(round(r["cout_predit"] * coef[r["categorie_risque"]], 2), abs=0.011)
     with pytest.raises(J.MissingModel):
-        J.underwrite_book(spark, sf_dir("sf0.01"), registry=str(tmp_path / "none"), train_if_missing=False)
+        J.underwrite_book(spark, sf_dir("sf0.01"), registry=str(tmp_path / "none"))
 
 
 def test_compare_models(spark):
