@@ -3,10 +3,9 @@ import pytest
 from conftest import assert_same, duck, rows
 from covera.operators import book as B
 from covera.plans import book as J
+from covera.sources.tables import Book
 
 CASES = [
-    (J.clients_with_region, B.CLIENTS_WITH_REGION_SQL, True),
-    (J.clients_per_region, B.CLIENTS_PER_REGION_SQL, True),
     (J.demographics_by_region, B.DEMOGRAPHICS_BY_REGION_SQL, True),
     (J.smoker_heavy_regions, B.SMOKER_HEAVY_REGIONS_SQL, True),
     (J.cost_by_risk_category, B.COST_BY_RISK_CATEGORY_SQL, True),
@@ -35,6 +34,20 @@ def test_matches_sql(spark, job, sql, ordered, folder):
     assert_same(job(spark, d), d, sql, ordered=ordered)
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_clients_by_region(spark, folder):
+    from conftest import sf_dir
+    t = Book(spark, sf_dir(folder))
+    names = [(r["region_id"], r["nom_region"]) for r in t.regions.collect()]
+    active = [r for r in t.policyholders.collect() if r["date_suppression"] is None]
+    known = sorted((r["client_id"], *(r[c] for c in ("age", "sexe", "imc", "enfants", "fumeur")), name)
+                   for r in active for i, name in names if r["region_id"] == i)
+    got = [tuple(r) for r in J.clients_with_region(spark, sf_dir(folder)).collect()]
+    assert [r[0] for r in got] == [r[0] for r in known[:10]] and set(got) <= set(known)
+    counts = sorted(((name, sum(r["region_id"] == i for r in active)) for i, name in names), key=lambda c: (-c[1], c[0]))
+    assert [tuple(r) for r in J.clients_per_region(spark, sf_dir(folder)).collect()] == counts
+
+
 @pytest.mark.parametrize("q", ["ma", "12", "  MA ", ""])
 def test_search(spark, sf01, q):
     assert_same(J.search_clients(spark, sf01, q=q), sf01, B.search_clients_sql(q), ordered=False)
