@@ -1,16 +1,16 @@
 """Exact, linearly interpolated quantiles without a single-task merge.
 
-Spark's ``percentile`` aggregate merges every distinct value of a group in one task.  Here
-the rank of each distinct value is computed with distributed steps only:
+Spark's ``percentile`` aggregate merges every distinct value of a group in one task.  Here a
+group is narrowed down to the few values around its quantiles, in two scans:
 
-1. count rows per (group, value), with map-side partial aggregation;
-2. cut each group's value range into equal-width buckets and sum counts inside each bucket
-   with a window partitioned by (group, bucket);
-3. shift by the running count of the earlier buckets (a table of groups x buckets rows);
-4. keep the distinct values whose rank range holds a target rank floor(h) or ceil(h), with
-   h = p (n - 1), and interpolate.
+1. a sketch of each group gives a range of values sure to hold each wanted rank;
+2. rows are counted, by value inside these ranges and in one sum between them, so running
+   counts over this small table give the exact rank of every value that matters.
 
-The result equals ``percentile(x, p)``: (ceil(h) - h) * x[floor(h)] + (h - floor(h)) * x[ceil(h)].
+A range holds a fixed share of the ranks, wherever the values lie: far outliers do not widen it,
+and a value repeated in many rows is a single row of the counts.  The result equals
+``percentile(x, p)``, with h = p (n - 1):
+(ceil(h) - h) * x[floor(h)] + (h - floor(h)) * x[ceil(h)].
 """
 
 from __future__ import annotations
@@ -20,52 +20,52 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-BUCKETS = 4096
+MOST_BROADCAST_GROUPS = 10_000
 
 
 def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], group_by: Sequence[str] = (),
-                    buckets: int = BUCKETS, out: str = "q") -> DataFrame:
-    """Per group: ``n`` (non-null values) and ``out``, an array of the quantiles in ``probs`` order."""
+                    accuracy: int = 10_000, small: int = 100_000, out: str = "q") -> DataFrame:
+    """Per group: ``n`` (non-null values) and ``out``, an array of the quantiles in ``probs`` order.
+
+    The sketch is off by at most 1 / ``accuracy`` of a group's ranks; a range spans up to six times
+    that.  Groups of at most ``small`` rows, at least ten times ``accuracy`` unless they are to be
+    narrowed down all the same, are counted by value throughout.  Null values do not count; a null
+    group is a group; groups without values are absent.  The sketches are computed at once.
+    """
     g = list(group_by)
-    key = g if g else ["_all"]
     base = df.select(*g, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    if not g:
-        base = base.withColumn("_all", F.lit(0))
-    dv = base.groupBy(*key, "_v").agg(F.count(F.lit(1)).alias("_c"))
-    stats = dv.groupBy(*key).agg(F.sum("_c").alias("n"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
-    targets = F.array(*[F.struct(
-        F.lit(i).alias("i"),
-        F.floor(F.lit(float(p)) * (F.col("n") - 1)).cast("long").alias("k1"),
-        F.ceil(F.lit(float(p)) * (F.col("n") - 1)).cast("long").alias("k2"),
-        (F.lit(float(p)) * (F.col("n") - 1)).alias("h")) for i, p in enumerate(probs)])
-    stats = stats.withColumn("_t", targets)
-    width = (F.col("_hi") - F.col("_lo")) / F.lit(float(buckets))
-    b = F.when(width > 0, F.least(F.floor((F.col("_v") - F.col("_lo")) / width).cast("long"), F.lit(buckets - 1))
-               ).otherwise(F.lit(0).cast("long"))
-    dvb = dv.join(stats.select(*key, "_lo", "_hi"), key).withColumn("_b", b).drop("_lo", "_hi")
-    inner = Window.partitionBy(*key, "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = dvb.withColumn("_cum", F.sum("_c").over(inner))
-    per_bucket = dvb.groupBy(*key, "_b").agg(F.sum("_c").alias("_bc"))
-    before = Window.partitionBy(*key).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_bucket.withColumn("_off", F.coalesce(F.sum("_bc").over(before), F.lit(0))).drop("_bc")
-    # 0-based rank range of each distinct value: [last - c + 1, last].
-    r = (ranked.join(offsets, [*key, "_b"])
-         .withColumn("_last", F.col("_off") + F.col("_cum") - 1)
-         .withColumn("_first", F.col("_last") - F.col("_c") + 1)
-         .join(stats.select(*key, "_t"), key))
-    hits = r.select(*key, "_v", F.explode(F.filter(F.col("_t"), lambda t: (
-        ((t["k1"] >= F.col("_first")) & (t["k1"] <= F.col("_last")))
-        | ((t["k2"] >= F.col("_first")) & (t["k2"] <= F.col("_last")))))).alias("t"), "_first", "_last")
-    picks = hits.select(
-        *key, F.col("t.i").alias("i"), F.col("t.h").alias("h"), F.col("t.k1").alias("k1"), F.col("t.k2").alias("k2"),
-        F.when((F.col("t.k1") >= F.col("_first")) & (F.col("t.k1") <= F.col("_last")), F.col("_v")).alias("v1"),
-        F.when((F.col("t.k2") >= F.col("_first")) & (F.col("t.k2") <= F.col("_last")), F.col("_v")).alias("v2"))
-    per_target = picks.groupBy(*key, "i").agg(
-        F.max("v1").alias("v1"), F.max("v2").alias("v2"), F.first("h").alias("h"),
-        F.first("k1").alias("k1"), F.first("k2").alias("k2"))
-    value_at = F.when(F.col("k1") == F.col("k2"), F.col("v1")).otherwise(
-        (F.col("k2") - F.col("h")) * F.col("v1") + (F.col("h") - F.col("k1")) * F.col("v2"))
-    qs = (per_target.groupBy(*key).agg(F.sort_array(F.collect_list(F.struct("i", value_at.alias("x")))).alias("_q"))
-          .select(*key, F.transform("_q", lambda s: s["x"]).alias(out)))
-    res = stats.select(*key, "n").join(qs, key)
-    return res.drop("_all") if not g else res
+    margin = 2.0 / accuracy
+    ends = [max(0.0, p - margin) for p in probs] + [min(1.0, p + margin) for p in probs]
+    sketch = base.groupBy(*g).agg(F.count("_v").alias("n"), F.percentile_approx("_v", ends, accuracy).alias("_ends")).where("n > 0")
+    sketch = sketch.select(*[F.col(c).alias(f"_g{i}") for i, c in enumerate(g)], "n", "_ends")
+    found = sketch.limit(MOST_BROADCAST_GROUPS + 1).collect()
+    if len(found) <= MOST_BROADCAST_GROUPS:
+        sketch = F.broadcast(df.sparkSession.createDataFrame(found, sketch.schema))
+    same = F.lit(True)
+    for i, c in enumerate(g):
+        same = same & base[c].eqNullSafe(F.col(f"_g{i}"))
+    rows = base.join(sketch, same)
+
+    v, k = F.col("_v"), len(probs)
+    ranges = [(F.col("_ends")[i], F.col("_ends")[i + k]) for i in range(k)]
+    inside = F.col("n") <= small
+    for low, high in ranges:
+        inside = inside | v.between(low, high)
+    # Rows between two ranges are counted together, right after the end of the range below them.
+    below = F.greatest(F.lit(float("-inf")), F.lit(None).cast("double"), *[F.when(high < v, high) for _, high in ranges])
+    counts = (rows.select(*g, "n", (~inside).alias("_between"), F.when(inside, v).otherwise(below).alias("_v"))
+              .groupBy(*g, "n", "_v", "_between").agg(F.count(F.lit(1)).alias("_c")))
+    upto = Window.partitionBy(*g, "n").orderBy("_v", "_between").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = counts.withColumn("_last", F.sum("_c").over(upto) - 1).withColumn("_first", F.col("_last") - F.col("_c") + 1)
+
+    known = F.when(~F.col("_between"), F.col("_v")).otherwise(F.raise_error(F.lit("a quantile lies outside the range of its sketch")).cast("double"))
+
+    def at(rank):
+        return F.max(F.when(rank.between(F.col("_first"), F.col("_last")), known))
+
+    picks = []
+    for p in probs:
+        h = F.lit(float(p)) * (F.col("n") - 1)
+        low, high = F.floor(h), F.ceil(h)
+        picks.append(F.when(low == high, at(low)).otherwise((high - h) * at(low) + (h - low) * at(high)))
+    return ranked.groupBy(*g, "n").agg(F.array(*picks).alias(out))
