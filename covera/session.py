@@ -12,7 +12,8 @@ _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
 # Settings for large clusters: adaptive execution sizes shuffle partitions and splits skewed
-# join partitions at run time; scans read 256 MB splits; broadcasts stay under 64 MB.
+# join partitions at run time; scans read 256 MB splits; broadcasts stay under 64 MB;
+# streams keep their state in RocksDB, on disk.
 CLUSTER_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -24,6 +25,8 @@ CLUSTER_CONF = {
     "spark.sql.autoBroadcastJoinThreshold": "64m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
