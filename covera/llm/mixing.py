@@ -1,11 +1,12 @@
 """Mixing sources to target weights.
 
-The documents of a source, in random order, form one stream of words that is cut into blocks.
-A target is a number of blocks to draw: whole passes over the source, and a part of one more.
-A tree splits the vector of these quotas over the output shards, each node by one multivariate
-hypergeometric draw, so every shard gets a random share of every source and the totals stay
-exact.  A shard then takes its blocks from a permutation of each source, disjoint from those
-of other shards, and shuffles them.
+The documents of a source, in random order, form a stream that is repeated and ended so that it
+has as many words as its target.  Documents stay whole, but for the one where the stream ends.
+Blocks of equal length divide the streams; a document belongs to the block that it begins in.
+A tree splits the vector of the sources' numbers of blocks over the output shards, each node by
+one multivariate hypergeometric draw, so every shard gets a random share of every source and the
+totals stay exact.  A shard then takes its blocks from a permutation of each source, disjoint
+from those of other shards, and shuffles their documents.
 """
 
 from __future__ import annotations
@@ -13,16 +14,18 @@ from __future__ import annotations
 import math
 import re
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from covera.llm.common import WORD
 
 _BUCKET = 2_000
+_MOST_BROADCAST = 100_000
 _SPLIT = re.compile(WORD)
 
 
@@ -75,9 +78,9 @@ def split_quotas(quotas: list[int], shards: int, seed: int):
 
 
 class Mixture:
-    """The drawn blocks of one mix: `documents` (a row each), `pieces` and `draws` of blocks."""
+    """One mix: its `documents` (a row each), the `pieces` of the streams and the `draws` of blocks."""
 
-    def __init__(self, docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most: float = 3.0, shard_words: int = 4_000_000, seed: int = 17, id_column: str = "doc_id"):
+    def __init__(self, docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most: float = 3.0, shard_words: int = 4_000_000, block_words: int = 500, seed: int = 17, id_column: str = "doc_id"):
         spark, self.id = docs.sparkSession, id_column
         key = F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("-"))
         rows = docs.select(F.col(id_column).alias("id"), key.alias("key"), F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
@@ -86,14 +89,16 @@ class Mixture:
         names = {k: None if k == "-" else k[1:] for k in totals}
         targets = fill_targets({names[k]: words for k, (words, _) in totals.items()}, weights, most)
         total = sum(words for words, _ in totals.values())
-        plan, limit = [], max(4096, total // 100_000_000)
+        self.block_words = max(block_words, total // 100_000_000)
+        plan = []
         for k, (words, n) in sorted(totals.items()):
-            block = max(1, min(limit, words // 200))
-            blocks = -(-words // block)
-            step = next(s for s in range(int(blocks * 0.618) + 1, 2 * blocks + 3) if math.gcd(s, max(blocks, 1)) == 1)
-            plan.append((k, words, targets[names[k]], block, blocks, step, round(targets[names[k]] / block), -(-n // _BUCKET)))
+            wanted = round(targets[names[k]])
+            blocks = -(-wanted // self.block_words)
+            step = next(s for s in range(int(blocks * 0.618) + 1, 2 * blocks + 3) if math.gcd(s, blocks) == 1)
+            plan.append((k, words, targets[names[k]], wanted, blocks, step, -(-n // _BUCKET)))
         self.shards = max(1, -(-total // shard_words))
-        sources = spark.createDataFrame(plan, "key string, source_size long, target double, block_words long, blocks long, step long, quota long, buckets long")
+        sources = spark.createDataFrame(plan, "key string, source_size long, target double, wanted long, blocks long, step long, buckets long")
+        sources = F.broadcast(sources) if len(plan) <= _MOST_BROADCAST else sources
         self.documents = self._in_order(rows.join(sources, "key"), seed)
         self.draws = self._drawn(spark, plan, seed)
 
@@ -109,8 +114,8 @@ class Mixture:
         return placed.join(starts, ["key", "bucket"]).withColumn("first", F.col("first") + F.col("start")).drop("start")
 
     def _drawn(self, spark, plan: list[tuple], seed: int) -> DataFrame:
-        """One row per drawn block: key, block, shard, pass."""
-        shards, quotas = self.shards, [p[6] for p in plan]
+        """One row per block: key, block and the shard that takes it."""
+        shards, quotas = self.shards, [p[4] for p in plan]
 
         def leaves(frames):
             shard = split_quotas(quotas, shards, seed)
@@ -121,49 +126,48 @@ class Mixture:
 
         quota = spark.range(shards).mapInPandas(leaves, "key string, blocks long, step long, shard long, start long, n long").where("n > 0")
         draws = quota.select("*", F.explode(F.expr("sequence(start, start + n - 1)")).alias("draw"))
-        place = F.expr("cast((cast(draw % blocks as decimal(38, 0)) * step + draw div blocks) % blocks as long)")
-        return draws.select("key", place.alias("block"), "shard", F.expr("draw div blocks").alias("pass"))
+        return draws.select("key", F.expr("draw * step % blocks").alias("block"), "shard")
 
     @property
     def pieces(self) -> DataFrame:
-        """The part of a document in each block: first_word and n_words, counted from 0 in the text."""
-        cut = self.documents.select("*", F.explode_outer(F.expr("if(size > 0, sequence(first div block_words, (first + size - 1) div block_words), null)")).alias("block"))
-        low = F.greatest("first", F.col("block") * F.col("block_words"))
-        high = F.least(F.col("first") + F.col("size"), (F.col("block") + 1) * F.col("block_words"))
-        return cut.withColumn("first_word", low - F.col("first")).withColumn("n_words", high - low)
+        """Each time that a stream reaches a document: pass, block and n_words, its first words that are taken.
+
+        Documents that are never reached have a row without a pass, in a block that nobody draws.
+        """
+        reached = F.expr("if(size > 0 and first < wanted, sequence(0L, (wanted - 1 - first) div source_size), null)")
+        place = F.col("pass") * F.col("source_size") + F.col("first")
+        block = F.coalesce(F.floor(place / self.block_words), -1 - F.col("bucket"))
+        return self.documents.select("*", F.explode_outer(reached).alias("pass")).withColumn("block", block).withColumn("n_words", F.least("size", F.col("wanted") - place))
 
     def taken(self) -> DataFrame:
         """One row per document: id, size, source_size, target and taken, in words."""
-        times = self.draws.groupBy("key", "block").agg(F.count("*").alias("times"))
         row = ["key", "bucket", "rank", "id", "size", "source_size", "target"]
-        counted = self.pieces.join(times, ["key", "block"], "left").groupBy(row).agg(F.coalesce(F.sum(F.col("n_words") * F.col("times")), F.lit(0)).cast("long").alias("taken"))
+        words = F.sum(F.when(F.col("shard").isNotNull(), F.col("n_words")))
+        counted = self.pieces.join(self.draws, ["key", "block"], "left").groupBy(row).agg(F.coalesce(words, F.lit(0)).cast("long").alias("taken"))
         return counted.select(F.col("id").alias(self.id), "size", "source_size", "target", "taken")
 
     def texts(self, docs: DataFrame) -> DataFrame:
-        """The mix itself, in shards: the columns of docs, with text cut to the piece, and shard.
+        """The mix itself, in shards: the columns of docs, and shard.
 
-        Each shard lies whole in one partition, in a random order.  A document that is cut by a
-        block border gives one row for each of its parts.
+        Each shard lies whole in one partition, in a random order.  At most one text of a source is
+        cut.  If docs has a column named shard, the new one is named _shard, and so on.
         """
-        names = docs.columns
-        rows = docs.select(F.col(self.id).alias("_id"), F.xxhash64("text").alias("_digest"), F.struct(*names).alias("_row"))
-        once = rows.groupBy("_id", "_digest").agg(F.first("_row").alias("_row"))
+        names, shard = docs.columns, "shard"
+        while shard.lower() in {n.lower() for n in names}:
+            shard = f"_{shard}"
+        rows = docs.select(F.struct(F.col(self.id).alias("id"), F.xxhash64("text").alias("digest")).alias("which"), F.struct(*[F.col(f"`{n}`") for n in names]).alias("row"))
+        once = rows.groupBy("which").agg(F.first("row").alias("row"))
         drawn = self.pieces.join(self.draws, ["key", "block"]).select(
-            F.col("id").alias("_id"), F.col("digest").alias("_digest"), "first_word", "n_words", "size", F.col("shard").alias("_shard"), F.xxhash64("id", "rank", "pass", "block").alias("_order"))
-        text = F.when(F.col("n_words") == F.col("size"), F.col("_row.text")).otherwise(_cut("_row.text", "first_word", "n_words"))
-        both = once.join(drawn, once["_id"].eqNullSafe(drawn["_id"]) & (once["_digest"] == drawn["_digest"]))
-        mixed = both.select(*[text.alias(n) if n == "text" else F.col(f"_row.`{n}`").alias(n) for n in names], F.col("_shard"), F.col("_order"))
-        return mixed.repartition(self.shards, "_shard").sortWithinPartitions("_shard", "_order").drop("_order").withColumnRenamed("_shard", "shard")
+            F.struct("id", "digest").alias("which"), F.when(F.col("n_words") < F.col("size"), F.col("n_words")).alias("cut"), "shard", F.xxhash64("id", "rank", "pass", F.lit("order")).alias("order"))
+        both = once.join(drawn, "which").select("row", "shard", "order", _cut(F.when(F.col("cut").isNotNull(), F.col("row.text")), "cut").alias("start"))
+        placed = both.repartition(self.shards, "shard").sortWithinPartitions("shard", "order")
+        return placed.select(*[F.coalesce("start", "row.text").alias(n) if n == "text" else F.col(f"row.`{n}`").alias(n) for n in names], F.col("shard").alias(shard))
 
 
 @F.pandas_udf(StringType())
-def _cut(texts: pd.Series, firsts: pd.Series, counts: pd.Series) -> pd.Series:
-    """The given words of each text, with the white space between and after them."""
-    out = []
-    for text, first, n in zip(texts, firsts, counts):
-        starts = [m.start() for m in _SPLIT.finditer(text or "")] + [None]
-        out.append((text or "")[starts[int(first)] if first else 0 : starts[int(first + n)] if first + n < len(starts) else None])
-    return pd.Series(out, dtype=object)
+def _cut(texts: pd.Series, counts: pd.Series) -> pd.Series:
+    """The first words of each text, with the white space between them; null for null texts."""
+    return pd.Series([None if text is None else text[: next(islice(_SPLIT.finditer(text), int(n) - 1, None)).end()] for text, n in zip(texts, counts)], dtype=object)
 
 
 def mix_sources(docs: DataFrame, **options) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import math
 import random
+from collections import Counter
 
 import pytest
 
@@ -102,3 +103,24 @@ def test_source_mix(spark):
     for source_size, target in {(r.source_size, r.target) for r in got}:
         assert abs(sum(r.taken for r in got if (r.source_size, r.target) == (source_size, target)) - target) < 0.05 * target
     assert sorted(got) == sorted(mixing.mix_sources(docs).collect())
+
+
+def test_mixed_texts_stay_whole(spark):
+    rows = [(k, " ".join([f"w{k}"] * (5 + k % 300)), "aab"[k % 3] if k % 7 else None, k, "x") for k in range(1200)] + [(9000, None, "a", 0, None), (None, "no id here", "a", 0, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, shard int, `row` string")
+    mix = mixing.Mixture(docs, shard_words=20_000)
+    mixed = mix.texts(docs)
+    assert mixed.columns == [*docs.columns, "_shard"]
+    texts, got = {r[0]: r[1] for r in rows}, mixed.collect()
+    cut = [r.source for r in got if r.text != texts[r.doc_id]]
+    assert len(cut) == len(set(cut)) and all(texts[r.doc_id].startswith(r.text) for r in got)
+    assert len({r._shard for r in got}) == mix.shards > 5
+    words = Counter()
+    for r in got:
+        words[r.doc_id] += len(r.text.split())
+    taken = mix.taken().collect()
+    assert {r.doc_id: r.taken for r in taken if r.taken} == words
+    for source in ("a", "b", None):
+        target = next(r.target for r in taken if texts[r.doc_id] and (rows[r.doc_id][2] if r.doc_id is not None else "a") == source)
+        assert sum(len(r.text.split()) for r in got if r.source == source) == round(target)
+    assert mixing.Mixture(docs.where("false")).texts(docs.where("false")).count() == 0
