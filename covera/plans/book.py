@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from covera.operators import book as B
+from covera.session import new_run_dir
+from covera.sources import files
 from covera.sources.tables import Book
 
 
@@ -118,6 +120,8 @@ def client_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
     return B.client_fingerprints(t.policyholders, t.regions)
 
 
-def price_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
-    priced, _rejected = B.price_predictions(Book(spark, base_dir).predictions)
+def price_predictions(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The priced predictions; those that have no price are written to ``rejected``, with a reason."""
+    priced, rejected = B.price_predictions(Book(spark, base_dir).predictions)
+    files.write_new(rejected, f"{out_dir or new_run_dir(spark, 'price_predictions')}/rejected")
     return priced

@@ -6,6 +6,9 @@ target table.  Row counts come from a write-time ``Observation`` rather than a s
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,16 +54,10 @@ def read_json_landing(spark: SparkSession, path: str, schema: str) -> DataFrame:
             .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "_corrupt_record").json(path))
 
 
-def archive_json(df: DataFrame, path: str, batch_col: str, folder_format: str = "yyyy-MM") -> None:
-    """Write raw records as UTF-8 JSON lines before loading, grouped by landing time.
-
-    Each record keeps its landing timestamp; folders group the batches of one landing month
-    (``folder_format``), so frequent small landings do not turn into one folder each.
-    """
-    tagged = df.withColumn("landing_period", F.date_format(F.col(batch_col), folder_format))
-    # One shuffle by folder, so each folder is written by one task as one file.
-    (tagged.repartition("landing_period").write.mode("append").option("encoding", "UTF-8")
-     .partitionBy("landing_period").json(path))
+def archive_json(df: DataFrame, path: str) -> None:
+    """Write the raw records of one load as UTF-8 JSON lines, before loading, to a folder of their own."""
+    started = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
+    df.write.mode("error").option("encoding", "UTF-8").json(f"{path}/load={started}-{uuid.uuid4().hex[:8]}")
 
 
 def append_rows(df: DataFrame, path: str) -> int:
