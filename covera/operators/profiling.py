@@ -132,40 +132,75 @@ HIST_BINS = 50
 KDE_POINTS = 200
 
 
+MOMENTS = 14
+
+
+def _hermite(terms: int) -> list[list[int]]:
+    """Coefficients, from the constant up, of the first Hermite polynomials He_0, He_1, ..."""
+    found = [[1], [0, 1]]
+    while len(found) < terms:
+        last, before = [0, *found[-1]], found[-2]
+        found.append([c - (len(found) - 1) * (before[k] if k < len(before) else 0) for k, c in enumerate(last)])
+    return found[:terms]
+
+
 def cost_density(portfolio: DataFrame, bins: int = HIST_BINS, points: int = KDE_POINTS) -> DataFrame:
     """Equal-width histogram and Gaussian kernel density of cost, overall and by smoking.
 
-    The kernel sum runs over distinct (group, cost) values weighted by their counts, each
-    exploded onto the fixed evaluation grid, so the work is distinct values x grid points.
-    A group whose costs are all equal has no density (null).
+    One scan finds the range and spread of each group, at once; a second one sums costs per cell,
+    at most a quarter of a bandwidth wide.  A cell keeps the powers of its costs' distances to its middle,
+    which give its part of the kernel sum at any point: exp(-(t - s)^2 / 2) is exp(-t^2 / 2) times
+    the sum of He_p(t) s^p / p!.  With s up to 1/8, the terms left out add less than 1e-16 a row.
+
+    A group whose costs are all equal has no density (null); a group without costs is absent.
     """
-    x = F.col("cout_predit").cast("double")
-    grp = F.array(F.lit("all"), F.when(F.col("fumeur"), F.lit("fumeur=true")).otherwise(F.lit("fumeur=false")))
-    long = portfolio.select(F.explode(grp).alias("grp"), x.alias("x"))
-    stats = long.groupBy("grp").agg(F.count(F.lit(1)).alias("n"), F.min("x").alias("x_min"), F.max("x").alias("x_max"),
-                                    F.stddev_samp("x").alias("s"))
-    stats = (stats.withColumn("w", (F.col("x_max") - F.col("x_min")) / F.lit(float(bins)))
-             .withColumn("h", F.col("s") * F.pow(F.col("n").cast("double"), F.lit(-0.2))))
-    j = long.join(stats, "grp")
-    raw_bin = F.floor(F.try_divide(F.col("x") - F.col("x_min"), F.col("w"))).cast("int")
-    b = F.when(F.col("w") > 0, F.least(raw_bin, F.lit(bins - 1))).otherwise(F.lit(0))
-    counts = j.groupBy("grp", b.alias("idx")).agg(F.count(F.lit(1)).alias("count"))
-    grid = stats.select("grp", "n", "x_min", "w", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("idx"))
-    hist = (grid.join(counts, ["grp", "idx"], "left")
-            .select("grp", F.lit("hist").alias("kind"), "idx", (F.col("x_min") + F.col("idx") * F.col("w")).alias("x"),
-                    F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count"),
-                    F.try_divide(F.coalesce(F.col("count"), F.lit(0)).cast("double"), F.col("n") * F.col("w")).alias("density")))
-    distinct = long.groupBy("grp", "x").agg(F.count(F.lit(1)).alias("c"))
-    kj = (distinct.join(stats.select("grp", "n", "x_min", "x_max", "h"), "grp")
-          .select("grp", "x", "c", "n", "x_min", "x_max", "h", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("idx"))
-          .withColumn("xj", F.col("x_min") + F.col("idx") * (F.col("x_max") - F.col("x_min")) / F.lit(float(points - 1))))
-    z = F.try_divide(F.col("xj") - F.col("x"), F.col("h"))
-    kde = (kj.groupBy("grp", "idx").agg(
-        F.first("xj").alias("x"),
-        F.sum(F.col("c") * F.exp(-z * z / F.lit(2.0))).alias("_s"), F.first("n").alias("n"), F.first("h").alias("h"))
-        .select("grp", F.lit("kde").alias("kind"), "idx", "x", F.lit(None).cast("long").alias("count"),
-                F.try_divide(F.col("_s"), F.col("n") * F.col("h") * F.lit(math.sqrt(2 * math.pi))).alias("density")))
-    return hist.unionByName(kde)
+    smoker = F.coalesce(F.col("fumeur"), F.lit(False))
+    df = portfolio.select(F.col("cout_predit").cast("double").alias("x"), smoker.alias("smoker")).where("x is not null")
+    members = {"all": F.lit(True), "fumeur=true": F.col("smoker"), "fumeur=false": ~F.col("smoker")}
+    figures = [f(F.when(m, F.col("x"))) for m in members.values() for f in (F.count, F.min, F.max, F.stddev_samp)]
+    found = df.agg(*[f.alias(str(i)) for i, f in enumerate(figures)]).first()
+    stats = []
+    for i, grp in enumerate(members):
+        n, low, high, spread = found[4 * i:4 * i + 4]
+        if n:
+            stats.append((grp, n, low, high, (high - low) / bins, spread * n ** -0.2 if spread else None))
+    groups = df.sparkSession.createDataFrame(stats, "grp string, n long, x_min double, x_max double, w double, h double")
+    width = min((s[5] for s in stats if s[5]), default=4.0) / 4
+
+    def bin_of(grp: str) -> Column:
+        low, w = next(((s[2], s[4]) for s in stats if s[0] == grp), (0.0, 0.0))
+        return F.least(F.floor((F.col("x") - low) / w), F.lit(bins - 1)).cast("int") if w > 0 else F.lit(0)
+
+    place = F.col("x") / width
+    cells = df.groupBy("smoker", F.rint(place).alias("cell"), bin_of("all").alias("bin"),
+                       F.when(F.col("smoker"), bin_of("fumeur=true")).otherwise(bin_of("fumeur=false")).alias("own_bin")).agg(
+        F.count(F.lit(1)).alias("m0"), *[F.sum(F.pow(place - F.rint(place), F.lit(p))).alias(f"m{p}") for p in range(1, MOMENTS)])
+    own = F.when(F.col("smoker"), F.lit("fumeur=true")).otherwise(F.lit("fumeur=false"))
+    both = F.array(F.struct(F.lit("all").alias("grp"), F.col("bin")), F.struct(own.alias("grp"), F.col("own_bin").alias("bin")))
+    parts = cells.withColumn("_g", F.explode(both)).withColumn("grp", F.col("_g.grp")).withColumn("bin", F.col("_g.bin")).join(F.broadcast(groups), "grp")
+
+    powers = [F.col(f"m{p}") * F.pow(F.lit(width) / F.col("h"), F.lit(p)) / F.lit(float(math.factorial(p))) for p in range(MOMENTS)]
+    hermite = _hermite(MOMENTS)
+    factors = [sum((powers[p] * float(hermite[p][k]) for p in range(k, MOMENTS) if hermite[p][k]), F.lit(0.0)) for k in range(MOMENTS)]
+    step = (F.col("x_max") - F.col("x_min")) / F.lit(float(points - 1))
+    spots = F.explode(F.concat(F.array(F.struct(F.lit("hist").alias("kind"), F.col("bin").alias("idx"))),
+                               F.transform(F.sequence(F.lit(0), F.lit(points - 1)), lambda j: F.struct(F.lit("kde").alias("kind"), j.alias("idx")))))
+    spread_out = (parts.select("grp", "m0", "h", "x_min", (F.col("cell") * width).alias("middle"), step.alias("step"), *[f.alias(f"f{k}") for k, f in enumerate(factors)], spots.alias("_s"))
+                  .withColumn("t", (F.col("x_min") + F.col("_s.idx") * F.col("step") - F.col("middle")) / F.col("h")))
+    series = F.col(f"f{MOMENTS - 1}")
+    for k in reversed(range(MOMENTS - 1)):
+        series = series * F.col("t") + F.col(f"f{k}")
+    kernel = F.when(F.abs("t") < 30, F.exp(-F.col("t") * F.col("t") / 2) * series).when(F.col("t").isNotNull(), 0.0)
+    sums = spread_out.groupBy("grp", "_s.kind", "_s.idx").agg(F.sum("m0").alias("count"), F.sum(kernel).alias("kernels"))
+
+    hist, kde = F.col("kind") == "hist", F.col("kind") == "kde"
+    grid = groups.select("*", F.explode(F.array(*[F.struct(F.lit(kind).alias("kind"), F.lit(k).alias("size")) for kind, k in (("hist", bins), ("kde", points))])).alias("_k"))
+    grid = grid.select("*", "_k.kind", F.explode(F.sequence(F.lit(0), F.col("_k.size") - 1)).alias("idx"))
+    count = F.when(hist, F.coalesce("count", F.lit(0)))
+    return grid.join(sums, ["grp", "kind", "idx"], "left").select(
+        "grp", "kind", "idx", (F.col("x_min") + F.col("idx") * F.when(kde, step).otherwise(F.col("w"))).alias("x"), count.cast("long").alias("count"),
+        F.when(hist, F.try_divide(count.cast("double"), F.col("n") * F.col("w")))
+        .otherwise(F.greatest(F.col("kernels"), F.when(F.col("kernels").isNotNull(), 0.0)) / (F.col("n") * F.col("h") * math.sqrt(2 * math.pi))).alias("density"))
 
 
 def value_counts(portfolio: DataFrame) -> DataFrame:

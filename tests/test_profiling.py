@@ -137,3 +137,16 @@ def test_cost_density_of_equal_costs(spark):
     rows = P.cost_density(costs).where("grp = 'fumeur=true'").collect()
     assert rows and all(r["density"] is None for r in rows)
     assert sum(r["count"] for r in rows if r["kind"] == "hist") == 2
+
+
+def test_cost_density_at_every_point(spark):
+    rng = np.random.default_rng(5)
+    rows = [(float(x), True) for x in rng.normal(40_000, 3_000, 400)] + [(float(x), None) for x in rng.gamma(2, 2_000, 600)] + [(1e6, False), (None, True)]
+    out = P.cost_density(spark.createDataFrame(rows, "cout_predit double, fumeur boolean")).where("kind = 'kde'").collect()
+    for grp, want in (("all", (True, None, False)), ("fumeur=true", (True,)), ("fumeur=false", (None, False))):
+        x = np.array([c for c, f in rows if c is not None and f in want])
+        h = x.std(ddof=1) * len(x) ** -0.2
+        at = x.min() + np.arange(200) * (x.max() - x.min()) / 199
+        exact = np.exp(-(((at[:, None] - x) / h) ** 2) / 2).sum(axis=1) / (len(x) * h * math.sqrt(2 * math.pi))
+        got = [r["density"] for r in sorted((r for r in out if r["grp"] == grp), key=lambda r: r["idx"])]
+        assert np.abs(np.array(got) - exact).max() < 1e-9 * exact.max()
