@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from covera.operators import book as B
+from covera.operators import growth
+from covera.operators.maintenance import DEFAULT_AS_OF
 from covera.session import new_run_dir
 from covera.sources import files
 from covera.sources.tables import Book
@@ -125,3 +129,13 @@ def price_predictions(spark: SparkSession, base_dir: str, out_dir: str | None =
     priced, rejected = B.price_predictions(Book(spark, base_dir).predictions)
     files.write_new(rejected, f"{out_dir or new_run_dir(spark, 'price_predictions')}/rejected")
     return priced
+
+
+def region_margins(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Book(spark, base_dir)
+    return growth.region_margins(t.policyholders, t.regions, t.predictions, t.contrats)
+
+
+def book_by_month(spark: SparkSession, base_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    t = Book(spark, base_dir)
+    return growth.book_by_month(t.policyholders, t.contrats, as_of)
