@@ -18,7 +18,7 @@ def test_subject_export_files_read_back(spark, tmp_path):
     contract = ("famille", "actif", Decimal("10.50"), Decimal("126.00"), dt.date(2026, 1, 2))
     rows = [(1, 40, 'ho"mme', Decimal("25.10"), 0, True, None, "a,b@c", "1\n2", [contract, contract]), (2, None, None, None, None, None, None, None, None, [])]
     export = spark.createDataFrame(rows, EXPORT)
-    Q.write_subject_export(export, f"{tmp_path}/out")
+    Q.write_subject_export(export, f"{tmp_path}/out", file_per_client=True)
     lines = {}
     for r in Q.subject_export_lines(export).orderBy("client_id", "ligne").collect():
         lines.setdefault(r["client_id"], []).append(r["cellules"])
