@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from covera.functions import rules
 from covera.operators import book
-from covera.operators.ranking import id_bucket, number_rows
+from covera.operators.ranking import page_rows
 
 # English sample column names and their French names; other columns are kept.
 RENAMES = {"sex": "sexe", "bmi": "imc", "children": "enfants", "smoker": "fumeur"}
@@ -61,28 +61,20 @@ def region_id(name: Column) -> Column:
         F.raise_error(F.concat(F.lit("unknown region: "), F.coalesce(name, F.lit("null")))))
 
 
-def filter_contracts(contrats: DataFrame, client_id: int | None = None, contrat_id: int | None = None) -> DataFrame:
-    """Optional equality filters on client and contract id, ordered by contract id."""
-    df = contrats
-    if client_id is not None:
-        df = df.where(F.col("client_id") == client_id)
-    if contrat_id is not None:
-        df = df.where(F.col("contrat_id") == contrat_id)
-    return df.orderBy("contrat_id")
+def page_clients(policyholders: DataFrame, skip: int = 0, limit: int = 100, active_only: bool = True) -> DataFrame:
+    """One page of clients by id, at most 100 of them."""
+    clients = book.active(policyholders) if active_only else policyholders
+    return page_rows(clients, "client_id", skip, limit).select("position", *policyholders.columns)
 
 
-def regional_stats(stats: DataFrame, regions: DataFrame, region: str | None = None) -> DataFrame:
-    """Stored health indicators, optionally for one region name."""
-    if region is None:
-        return stats
-    return stats.join(regions.where(F.col("nom_region") == region).select("region_id"), "region_id", "left_semi")
+def page_contracts(contrats: DataFrame, client_id: int | None = None, skip: int = 0, limit: int = 100) -> DataFrame:
+    """One page of contracts by id, of all clients or of one."""
+    kept = contrats if client_id is None else contrats.where(F.col("client_id") == client_id)
+    return page_rows(kept, "contrat_id", skip, limit).select("position", *contrats.columns)
 
 
-def page_clients(policyholders: DataFrame, skip: int = 0, limit: int = 100, active_only: bool = True,
-                 max_limit: int = 100) -> DataFrame:
-    """One page of clients by id (offset and limit, limit capped)."""
-    df = book.active(policyholders) if active_only else policyholders
-    limit = min(limit, max_limit)
-    numbered = number_rows(df, [F.col("client_id").asc()], id_bucket("client_id"))
-    return (numbered.where((F.col("position") > skip) & (F.col("position") <= skip + limit))
-            .orderBy("position"))
+def page_regional_stats(stats: DataFrame, regions: DataFrame, region: str | None = None, skip: int = 0, limit: int = 100) -> DataFrame:
+    """One page of loaded health indicators by source_stats_id, of all regions or of one by its exact name."""
+    if region is not None:
+        stats = stats.join(regions.where(F.col("nom_region") == region).select("region_id"), "region_id", "left_semi")
+    return page_rows(stats, "source_stats_id", skip, limit).select("position", *[c for c in stats.columns if c != "stats_id"])

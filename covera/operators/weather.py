@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from covera.functions import rules
 from covera.functions.numeric import half_up, ratio_half_up
-from covera.operators.ranking import id_bucket, number_rows
+from covera.operators.ranking import id_bucket, number_rows, number_sorted
 
 PAYLOAD_SCHEMA = "struct<main:struct<temp:double,humidity:double>,rain:struct<`1h`:double>>"
 
@@ -130,13 +130,12 @@ def weather_history(readings: DataFrame, regions: DataFrame, region: str | None
         df = df.join(regions.where(F.col("nom_region") == region).select("region_id"), "region_id", "left_semi")
     if saison is not None:
         df = df.where(F.col("saison") == saison)
-    day = F.floor(F.unix_micros(F.col("date_collecte").cast("timestamp")) / F.lit(86_400_000_000.0)).cast("long")
-    out = number_rows(df, [F.col("date_collecte").desc(), F.col("landing_id").desc()], day, bucket_desc=True)
+    out = number_sorted(df.select(*READING_COLUMNS), [F.col("date_collecte").desc(), F.col("landing_id").desc()])
     return out.select("position", *READING_COLUMNS)
 
 
-def load_regional_stats(stats: DataFrame, regions: DataFrame, start_id: int = 0) -> tuple[DataFrame, DataFrame]:
-    """(indicator rows with region ids and a new stats_id, rejected rows with a reason).
+def valid_regional_stats(stats: DataFrame, regions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(indicator rows with region ids, rejected rows with a reason).
 
     Rejected rows keep their values as they came.  Unknown or differently written region names are dropped without error.
     """
@@ -155,6 +154,12 @@ def load_regional_stats(stats: DataFrame, regions: DataFrame, start_id: int = 0)
         r2["medecins_pour_100k"].try_cast("decimal(6,2)").alias("medecins_pour_100k"),
         r2["taux_non_assures"].try_cast("decimal(5,2)").alias("taux_non_assures"),
         "date_extraction")
+    return ok, rejected
+
+
+def load_regional_stats(stats: DataFrame, regions: DataFrame, start_id: int = 0) -> tuple[DataFrame, DataFrame]:
+    """(valid indicator rows with a new stats_id, rejected rows with a reason)."""
+    ok, rejected = valid_regional_stats(stats, regions)
     out = with_new_ids(ok, "stats_id", "source_stats_id", start_id)
     return out.select("stats_id", "source_stats_id", "region_id", "taux_obesite", "taux_tabagisme", "esperance_vie",
                       "taux_diabete", "medecins_pour_100k", "taux_non_assures", "date_extraction"), rejected

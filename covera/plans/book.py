@@ -7,7 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from covera.operators import book as B
-from covera.operators import growth
+from covera.operators import exposure, growth, people, prepare
+from covera.operators import maintenance as M
 from covera.operators.maintenance import DEFAULT_AS_OF
 from covera.session import new_run_dir
 from covera.sources import files
@@ -139,3 +140,27 @@ def region_margins(spark: SparkSession, base_dir: str) -> DataFrame:
 def book_by_month(spark: SparkSession, base_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     t = Book(spark, base_dir)
     return growth.book_by_month(t.policyholders, t.contrats, as_of)
+
+
+def page_clients(spark: SparkSession, base_dir: str, skip: int = 0, limit: int = 100, active_only: bool = True) -> DataFrame:
+    return prepare.page_clients(Book(spark, base_dir).policyholders, skip, limit, active_only)
+
+
+def page_contracts(spark: SparkSession, base_dir: str, client_id: int | None = None, skip: int = 0, limit: int = 100) -> DataFrame:
+    return prepare.page_contracts(Book(spark, base_dir).contrats, client_id, skip, limit)
+
+
+def earned_premiums(spark: SparkSession, base_dir: str, as_of: dt.date = DEFAULT_AS_OF.date()) -> DataFrame:
+    """Whether the book earned its expected costs, by month and region."""
+    t = Book(spark, base_dir)
+    return exposure.earned_premiums(t.policyholders, t.regions, t.contrats, t.predictions, as_of)
+
+
+def duplicate_clients(spark: SparkSession, base_dir: str) -> DataFrame:
+    """People who are in the book more than once, for staff to review."""
+    return people.duplicate_clients(Book(spark, base_dir).policyholders)
+
+
+def anonymity_check(spark: SparkSession, base_dir: str, as_of: dt.datetime = DEFAULT_AS_OF, months: int = 6) -> DataFrame:
+    """Whether clients could be recognised by what is left of them once expired identities are erased."""
+    return people.anonymity_check(M.anonymize_expired(Book(spark, base_dir).policyholders, as_of, months)[0])

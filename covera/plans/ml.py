@@ -13,7 +13,9 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from covera.functions import rules
 from covera.operators import book as B
+from covera.operators import drift
 from covera.operators import maintenance as M
 from covera.operators import ml
 from covera.session import new_run_dir, work_root
@@ -150,3 +152,12 @@ def underwrite_book(spark: SparkSession, base_dir: str, registry: str | None = N
     t.report("rejected", rejected)
     t.commit()
     return scored
+
+
+def drift_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far active clients have drifted from the labelled sample, by model input."""
+    t = Book(spark, base_dir)
+    flags = [F.when(F.col(f"region_{r}") == 1, r) for r in rules.REGION_FLAG_LEVELS]
+    rest = next(r for r in ml.REGIONS if r not in rules.REGION_FLAG_LEVELS)
+    sample = encoded(spark, base_dir).withColumn("region", F.coalesce(*flags, F.lit(rest)))
+    return drift.drift_report(sample, B.client_fingerprints(B.active(t.policyholders), t.regions))

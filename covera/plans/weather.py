@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from covera.operators import weather as W
+from covera.operators.prepare import page_regional_stats as page_stats
 from covera.session import new_run_dir
 from covera.sources import files
 from covera.sources.tables import Book
@@ -69,6 +70,11 @@ def load_regional_stats(spark: SparkSession, base_dir: str, out_dir: str | None
     return spark.read.parquet(target)
 
 
+def page_regional_stats(spark: SparkSession, base_dir: str, region: str | None = None, skip: int = 0, limit: int = 100) -> DataFrame:
+    t = Book(spark, base_dir)
+    return page_stats(W.valid_regional_stats(t.stats_landing, t.regions)[0], t.regions, region, skip, limit)
+
+
 def regional_context(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Book(spark, base_dir)
     return W.regional_context(t.portfolio, _readings(spark, base_dir), t.stats_landing, t.regions)
