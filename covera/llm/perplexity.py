@@ -1,131 +1,115 @@
 """Quality by perplexity: an interpolated modified Kneser-Ney model of trusted text.
 
-The model predicts each byte from the `order - 1` bytes before it.  Counts are joined in shards
-to give the smoothed probabilities.  A document passes if its perplexity is no higher than
-that of nearly all trusted documents of its language that the model has not learned from.
+The model predicts each byte from the `order - 1` bytes before it, and learns from whole texts.
+It grows with them, so it is never sent out whole: the byte runs of all documents are joined with
+the counts, and each block of documents gets the chances of the runs that occur in it.  A document
+passes if its perplexity is no higher than that of nearly all trusted documents of its language
+that the model has not learned from.
 """
 
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from covera.llm.common import ByteGrams, distinct_sums, parts, stored, sums, type_of, utf8
+from covera.llm.common import ByteGrams, distinct_sums, in_blocks, looked_up, parts, stored, sums, type_of, utf8
 
 _SYMBOLS = 257
 
 
-def _counts(texts: DataFrame, order: int) -> DataFrame:
-    """Byte runs of the texts with their counts."""
+def _runs(order: int):
+    """Distinct byte runs of a block, with their counts in its training texts."""
 
-    def count(batches):
-        for batch in parts(batches):
+    def count(table: pa.Table) -> pa.Table:
+        keys, n = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        for batch in parts(table.to_batches(), 1_000_000):
             grams = ByteGrams(utf8(batch), order)
-            keys, n = distinct_sums(grams.keys, np.ones(len(grams.keys)))
-            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n)], ["key", "n"])
+            learns = np.repeat(batch.column("learns").to_numpy(zero_copy_only=False).astype(np.int64), np.diff(grams.begins))
+            keys, n = distinct_sums(np.concatenate([keys, grams.keys]), np.concatenate([n, learns]))
+        return pa.table({"block": np.full(len(keys), table.column("block")[0].as_py(), np.int32), "key": keys, "n": n})
 
-    return texts.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    return count
 
 
-def kneser_ney(texts: DataFrame, order: int = 5) -> DataFrame:
-    """Rows of (length, key, p, back): chance of a run's last byte, and the share left to shorter runs.
+def _discounts(runs: DataFrame) -> Column:
+    """What is taken off a count of one, two, and three or more, from the numbers of such counts."""
+    ones, twos, threes, fours = runs.agg(*[F.count_if(F.col("n") == k) for k in (1, 2, 3, 4)]).first()
+    y = ones / (ones + 2 * twos) if ones else 0.5
+    cut = [min(k, max(0.1, k - (k + 1) * y * more / less)) if less else 0.5 * k for k, less, more in ((1, ones, twos), (2, twos, threes), (3, threes, fours))]
+    return F.when(F.col("n") == 0, 0.0).when(F.col("n") == 1, cut[0]).when(F.col("n") == 2, cut[1]).otherwise(cut[2])
 
-    A row with a null p belongs to a context (the run without its last byte).
+
+def kneser_ney(runs: DataFrame, order: int = 5) -> DataFrame:
+    """The chance `p` of the last byte of every run `key`, given the bytes before it.
+
+    runs: key (runs of `order` bytes) and n, their count in the training texts, 0 for runs that only
+    have to be scored.  Shorter runs count the different bytes seen before them.  A chance is the
+    discounted share of the run, plus what the discounts leave times the chance of the run without its first
+    byte; an unseen context leaves everything.  Without training texts all 257 symbols are equally likely.
     """
-    top = stored(_counts(texts, order), "byte-runs")
-    shorter, parts_ = None, []
+    levels = {order: runs.select("key", "n")}
+    for length in range(order - 1, 0, -1):
+        short = F.col("key").bitwiseAND(256**length - 1).alias("key")
+        levels[length] = stored(levels[length + 1].groupBy(short).agg(F.count_if(F.col("n") > 0).alias("n")), "byte-runs")
+    shorter = None
     for length in range(1, order + 1):
-        if length == order:
-            runs = top
-        else:
-            longer = top.select(F.col("key").bitwiseAND(256 ** (length + 1) - 1).alias("long")).distinct()
-            runs = longer.groupBy(F.col("long").bitwiseAND(256**length - 1).alias("key")).agg(F.count("*").alias("n"))
-        ones, twos, threes, fours = (x or 0 for x in runs.agg(*[F.count(F.when(F.col("n") == k, 1)) for k in (1, 2, 3, 4)]).first())
-        y = ones / (ones + 2 * twos) if ones else 0.5
-        cut = [min(k, max(0.1, k - (k + 1) * y * more / less)) if less else 0.5 * k for k, less, more in ((1, ones, twos), (2, twos, threes), (3, threes, fours))]
-        discount = F.when(F.col("n") == 1, cut[0]).when(F.col("n") == 2, cut[1]).otherwise(cut[2])
-        runs = runs.withColumn("context", F.shiftright("key", 8))
-        contexts = runs.groupBy("context").agg(F.sum("n").alias("all"), (F.sum(discount) / F.sum("n")).alias("back"))
-        joined = runs.join(contexts, "context").withColumn("own", (F.col("n") - discount) / F.col("all"))
+        cut = _discounts(levels[length])
+        level = levels[length].withColumn("context", F.shiftright("key", 8))
+        contexts = level.groupBy("context").agg(F.sum("n").alias("all"), F.sum(cut).alias("cut"))
+        seen = F.col("all") > 0
+        joined = level.join(contexts, "context").select(
+            "key", F.when(seen, (F.col("n") - cut) / F.col("all")).otherwise(0.0).alias("own"), F.when(seen, F.col("cut") / F.col("all")).otherwise(1.0).alias("left"))
         if shorter is None:
-            scored = joined.withColumn("p", F.col("own") + F.col("back") / _SYMBOLS)
+            scored = joined.select("key", (F.col("own") + F.col("left") / _SYMBOLS).alias("p"))
         else:
             low = shorter.select(F.col("key").alias("low"), F.col("p").alias("low_p"))
-            scored = joined.join(low, F.col("key").bitwiseAND(256 ** (length - 1) - 1) == F.col("low")).withColumn("p", F.col("own") + F.col("back") * F.col("low_p"))
-        shorter = stored(scored.select("key", "p"), "byte-chances")
-        parts_ += [shorter.selectExpr(f"{length} as length", "key", "p", "cast(null as double) as back"), contexts.selectExpr(f"{length} as length", "context as key", "cast(null as double) as p", "back")]
-    out = parts_[0]
-    for part in parts_[1:]:
-        out = out.unionByName(part)
-    return out
-
-
-class ByteModel:
-    """Looks up log-probabilities, backing off from the longest run to shorter ones."""
-
-    def __init__(self, rows: pd.DataFrame, order: int):
-        self.order, self.runs, self.contexts = order, {}, {}
-        for length in range(1, order + 1):
-            own = rows[rows["length"] == length]
-            for table, column in ((self.runs, "p"), (self.contexts, "back")):
-                filled = own[own[column].notna()]
-                table[length] = pd.Index(filled["key"].to_numpy()), np.log2(filled[column].to_numpy())
-
-    def log2(self, keys: np.ndarray) -> np.ndarray:
-        out, left = np.zeros(len(keys)), np.arange(len(keys))
-        for length in range(self.order, 0, -1):
-            short = keys[left] & (256**length - 1)
-            index, chances = self.runs[length]
-            at = index.get_indexer(short)
-            found = at >= 0
-            out[left[found]] += chances[at[found]]
-            left, short = left[~found], short[~found]
-            if not len(left):
-                return out
-            index, shares = self.contexts[length]
-            at = index.get_indexer(short >> 8)
-            out[left[at >= 0]] += shares[at[at >= 0]]
-        out[left] -= np.log2(_SYMBOLS)
-        return out
-
-
-def score_perplexity(docs: DataFrame, model: DataFrame, columns: list[str], order: int = 5) -> DataFrame:
-    """The given columns, n_bytes and perplexity (per byte, the end included) of every text."""
-    shared = docs.sparkSession.sparkContext.broadcast(model.toPandas())
-
-    def score(batches):
-        known = ByteModel(shared.value, order)
-        for batch in parts(batches):
-            texts = utf8(batch)
-            grams = ByteGrams(texts, order)
+            scored = joined.join(low, F.col("key").bitwiseAND(256 ** (length - 1) - 1) == F.col("low")).select("key", (F.col("own") + F.col("left") * F.col("low_p")).alias("p"))
+        shorter = stored(scored, "byte-chances") if length < order else scored
+    return shorter
+
+
+def score_perplexity(docs: DataFrame, learns: Column, columns: list[str], order: int = 5) -> DataFrame:
+    """The given columns, n_bytes and perplexity (per byte, the end included) of every text.
+
+    learns says which rows the model learns from, with their whole texts.  A null text is empty.
+    """
+    blocks = in_blocks(docs, [*columns, "text", F.coalesce(learns, F.lit(False)).alias("learns")])
+    found = stored(blocks.select("text", "learns", "block").groupBy("block").applyInArrow(_runs(order), "block int, key long, n long"), "block-runs")
+    chances = kneser_ney(stored(found.groupBy("key").agg(F.sum("n").alias("n")), "byte-runs"), order)
+    entries = found.select("block", "key").join(chances, "key")
+
+    def score(table: pa.Table, known: pa.Table) -> pa.Table:
+        keys, bits = known.column("key").to_numpy(), np.log2(known.column("p").to_numpy())
+        out = []
+        for batch in parts(table.to_batches()):
+            grams = ByteGrams(utf8(batch), order)
             n = np.diff(grams.begins)
-            values = [pa.array(n - 1), pa.array(2.0 ** (-sums(known.log2(grams.keys), grams.begins) / n))]
-            yield pa.RecordBatch.from_arrays([batch.column(c) for c in columns] + values, [*columns, "n_bytes", "perplexity"])
+            values = [n - 1, 2.0 ** (-sums(looked_up(keys, bits, grams.keys), grams.begins) / n)]
+            out.append(pa.Table.from_arrays([pa.chunked_array([batch.column(c)]) for c in columns] + [pa.chunked_array([v]) for v in values], [*columns, "n_bytes", "perplexity"]))
+        return pa.concat_tables(out) if out else None
 
-    kept = ", ".join(f"`{c}` {type_of(docs, c)}" for c in columns)
-    return docs.select(*columns, "text").mapInArrow(score, f"{kept}, n_bytes long, perplexity double")
+    kept = ", ".join(f"`{c}` {type_of(blocks, c)}" for c in columns)
+    return blocks.groupBy("block").cogroup(entries.groupBy("block")).applyInArrow(score, f"{kept}, n_bytes long, perplexity double")
 
 
-def judge_quality(docs: DataFrame, trusted: DataFrame, max_texts: int = 6_000, chars_per_text: int = 10_000, quantile: float = 0.99, order: int = 5) -> DataFrame:
+def judge_quality(docs: DataFrame, trusted: DataFrame, held_back: float = 0.3, quantile: float = 0.99, order: int = 5) -> DataFrame:
     """One row per document: doc_id, lang, n_bytes, perplexity, threshold and kept.
 
-    trusted holds the ids (doc_id) of good documents.  The model learns from a bounded sample of
-    them: at most about max_texts texts and chars_per_text characters of each.  The threshold of
-    a language is the given quantile over all its trusted documents outside that sample, or over
-    those of all languages where it has none; without any, everything but empty text is kept.
-    Null and empty texts are not kept.  A null language is one of its own.
+    trusted holds the ids (doc_id) of good documents.  The model learns from the whole texts of all of them
+    but a share, held_back, chosen by a hash of the id.  The threshold of a language is the given quantile
+    over its documents in that share, or over those of all languages where it has none; without any,
+    everything but empty text is kept.  Null and empty texts are not kept.  A null language is one
+    of its own.  Repeated rows each get their row; an empty table gives none.
     """
-    ids = trusted.where("doc_id is not null").select("doc_id").distinct()
-    share = min(0.7, max_texts / max(1, ids.count()))
-    learned = F.pmod(F.xxhash64("doc_id", F.lit(3)), F.lit(1_000_000)) < int(share * 1_000_000)
-    sample = docs.join(F.broadcast(ids.where(learned)), "doc_id", "left_semi").select(F.substring("text", 1, chars_per_text).alias("text"))
-    scores = stored(score_perplexity(docs, kneser_ney(sample, order), ["doc_id", "lang"], order), "perplexity")
-    others = scores.join(ids.where(~learned), "doc_id").where("n_bytes > 0")
+    apart = F.pmod(F.xxhash64("doc_id", F.lit(3)), F.lit(1_000_000)) < int(held_back * 1_000_000)
+    ids = trusted.where("doc_id is not null").select(F.col("doc_id").alias("_id"), apart.alias("_apart")).distinct()
+    marked = docs.select("doc_id", "lang", "text").join(ids, F.col("doc_id") == F.col("_id"), "left")
+    scores = stored(score_perplexity(marked, ~F.col("_apart"), ["doc_id", "lang", "_apart"], order), "perplexity")
+    others = scores.where("_apart and n_bytes > 0")
     level = F.percentile_approx("perplexity", quantile, 10_000)
     limits = others.groupBy(F.col("lang").alias("_lang")).agg(level.alias("own"))
-    joined = scores.join(limits, F.col("lang").eqNullSafe(F.col("_lang")), "left").crossJoin(others.agg(level.alias("overall")))
+    joined = scores.join(limits, F.col("lang").eqNullSafe(F.col("_lang")), "left").crossJoin(F.broadcast(others.agg(level.alias("overall"))))
     threshold = F.coalesce("own", "overall")
     return joined.select("doc_id", "lang", "n_bytes", "perplexity", threshold.alias("threshold"), ((F.col("n_bytes") > 0) & F.coalesce(F.col("perplexity") <= threshold, F.lit(True))).alias("kept"))
