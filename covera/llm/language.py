@@ -85,7 +85,9 @@ class Parser:
             return UNKNOWN, 0.0, 1.0
         packed = sum(self._cached(w) if len(w) < 40 else self._cost(w) for w in words)
         counts = [packed >> _FIELD * k & (1 << _FIELD) - 1 for k in range(len(self.languages))]
-        best, second = sorted(counts + [2 * sum(map(len, words)) + 2] * (len(counts) == 1))[:2]
+        best = min(counts)
+        # A single language is compared with two phrases per character, more than any text needs.
+        second = sorted(counts)[1] if len(counts) > 1 else max(best, 2 * sum(map(len, words)) + 2)
         return self.languages[counts.index(best)], 1 - best / second, best / (sum(map(len, words)) + len(words))
 
 
@@ -97,12 +99,12 @@ def worker_parser(key: str, samples: dict[str, str]) -> Parser:
     return _workers[key]
 
 
-def learn(labelled: DataFrame, texts_per_language: int = 300, chars_per_text: int = 3_000, phrase_chars: int = 40_000) -> dict[str, str]:
-    """Sample text per language from rows with `text` and `lang`.
+def learn(labelled: DataFrame, texts_per_language: int = 300, sample_chars: int = 60_000) -> dict[str, str]:
+    """Distinct words of a sample of whole texts per language, from rows with `text` and `lang`.
 
-    The sample is bounded: at most texts_per_language distinct texts, chars_per_text characters of
-    each, and phrase_chars characters of distinct words in all.  Texts are taken in the order
-    of their hash, so reruns agree.  Rows with a null in either column are left out.
+    The sample is bounded: at most texts_per_language distinct texts with sample_chars characters in all,
+    and at least one text.  Texts are taken in the order of their hash, those longer than a tenth
+    of sample_chars last, so reruns agree.  Rows with a null in either column are left out.
     """
     rows = labelled.select("lang", "text").where("lang is not null and text is not null")
     order = F.xxhash64("text", F.lit(7))
@@ -111,12 +113,13 @@ def learn(labelled: DataFrame, texts_per_language: int = 300, chars_per_text: in
         return {}
     share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, 4 * texts_per_language / n))])
     few = rows.where(F.pmod(order, F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000).distinct()
-    ranked = few.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(order)))
-    sample = ranked.where(F.col("rank") <= texts_per_language).select("lang", "rank", F.substring("text", 1, chars_per_text).alias("text"))
+    turn = Window.partitionBy("lang").orderBy(F.length("text") > sample_chars // 10, order)
+    ranked = few.withColumn("rank", F.row_number().over(turn)).withColumn("chars", F.sum(F.length("text")).over(turn))
+    sample = ranked.where((F.col("rank") == 1) | (F.col("rank") <= texts_per_language) & (F.col("chars") <= sample_chars))
     words: dict[str, dict[str, None]] = {lang: {} for lang in sizes}
-    for row in sorted(sample.collect(), key=lambda r: (r["lang"], r["rank"])):
+    for row in sorted(sample.select("lang", "rank", "text").collect(), key=lambda r: (r["lang"], r["rank"])):
         words[row["lang"]].update(dict.fromkeys(_LETTERS.findall(row["text"].lower())))
-    return {lang: f" {' '.join(found)} "[:phrase_chars] for lang, found in words.items() if found}
+    return {lang: f" {' '.join(found)} " for lang, found in words.items() if found}
 
 
 def detect_languages(docs: DataFrame, samples: dict[str, str], id_column: str = "doc_id", carry: dict[str, Column] | None = None) -> DataFrame:
@@ -147,8 +150,10 @@ def keep_known_languages(docs: DataFrame, samples: dict[str, str], max_phrases_p
     """Documents written in one of the sampled languages, with all their columns.
 
     Texts without a letter go, and so do texts of which hardly two characters in a row occur
-    in any sample (another script, random strings).
+    in any sample (another script, random strings).  Without any sample all documents stay.
     """
+    if not samples:
+        return docs
     key = str(hash(tuple(sorted(samples.items()))))
     shared = docs.sparkSession.sparkContext.broadcast(samples)
 

@@ -27,6 +27,27 @@ def test_languages_of_held_out_texts(spark):
     assert {got[i].lang_pred for i, _ in ODD} == {"und"}
 
 
+def test_one_labelled_language(spark):
+    docs = spark.createDataFrame([(1, "bado kune", "aa"), (2, "x y z", None), (3, None, None)], "doc_id long, text string, lang string")
+    samples = language.learn(docs)
+    assert {r.doc_id: r.lang_pred for r in language.detect_languages(docs, samples).collect()} == {1: "aa", 2: "aa", 3: "und"}
+    assert language.keep_known_languages(docs, language.learn(docs.where("false"))).count() == 3
+
+
+def test_phrases_are_the_fewest_that_a_sample_holds():
+    rng = random.Random(1)
+    sample = "".join(rng.choices("abc ", k=60))
+    automaton = language.SuffixAutomaton(sample)
+    for _ in range(300):
+        text, count, at = "".join(rng.choices("abcd ", k=12)), 0, 0
+        while at < len(text):
+            end = at + 1
+            while end < len(text) and text[at : end + 1] in sample:
+                end += 1
+            count, at = count + 1, end
+        assert automaton.phrases(text) == count
+
+
 def test_language_samples_count_copies_once(spark):
     texts = [f"{a}{b} {b}{a}{a}" for a in "abcdefghij" for b in "klmnopqrst"]
     docs = spark.createDataFrame([(t, "aa") for t in texts], "text string, lang string").crossJoin(spark.range(200)).drop("id")
