@@ -1,6 +1,6 @@
 """Benchmark leaks: passages of the documents that are nearly an item of a benchmark.
 
-Windows as long as the items slide over every text.  A window can only reach the similarity when
+Windows as long as the items slide over every text; a shorter text is one window.  A window can only reach the similarity when
 enough of its shingles occur in the benchmark at all; the others are passed over.  An item can
 only be reached when the text holds enough of its shingles, by weight, which an index from
 shingles to items tells.  The weighted Jaccard similarity of the word shingles, rare ones
@@ -84,7 +84,7 @@ class ItemIndex:
         known marks the text's shingles that occur in the benchmark.
         """
         hits = np.concatenate([[0], np.cumsum(known)])
-        lengths = [n for n in (self.sizes - _SHINGLE + 1).tolist() if n <= len(runs)]
+        lengths = np.unique(np.minimum(self.sizes - _SHINGLE + 1, len(runs))).tolist()
         places = [np.flatnonzero(hits[n:] - hits[:-n] >= self.threshold * n - 1e-9) for n in lengths]
         starts = np.concatenate([np.zeros(0, np.int64), *places])
         ends = np.concatenate([np.zeros(0, np.int64), *[p + n for p, n in zip(places, lengths)]])
@@ -118,8 +118,8 @@ def _passes(benchmark: DataFrame, threshold: float, items_per_pass: int):
 def find_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8, items_per_pass: int = 20_000, id_column: str = "doc_id") -> DataFrame:
     """One row per document and benchmark item that it holds: id, item_id, first_word, n_words, similarity.
 
-    A-Z count as a-z.  Items with fewer than five words, null texts and texts shorter than an
-    item match nothing.  Of equally good places the first counts.  Repeated documents and items
+    A-Z count as a-z.  Items and texts with fewer than five words match nothing, nor do null ones.
+    A text shorter than an item is compared as a whole.  Of equally good places the first counts.  Repeated documents and items
     each give their rows; an empty table gives none.
     """
     schema = f"`{id_column}` {type_of(docs, id_column)}, item_id {type_of(benchmark, 'item_id')}, first_word long, n_words long, similarity double"

@@ -75,9 +75,9 @@ def test_benchmark_leaks(spark):
     item = [f"q{rng.randrange(900)}" for _ in range(40)]
     near = item[:-1] + ["other"]
     filler = [f"f{k}" for k in range(300)]
-    texts = [(1, " ".join(filler + item + filler)), (2, " ".join(near).upper()), (3, " ".join(filler)), (4, " ".join(item[:20])), *ODD]
+    texts = [(1, " ".join(filler + item + filler)), (2, " ".join(near).upper()), (3, " ".join(filler)), (4, " ".join(item[:20])), (5, " ".join(item[:-1])), *ODD]
     benchmark = spark.createDataFrame([(7, " ".join(item)), (8, None), (9, "short")], "item_id long, text string")
-    assert {(r.doc_id, r.item_id) for r in decontamination.find_leaks(table(spark, texts), benchmark).collect()} == {(1, 7), (2, 7)}
+    assert {(r.doc_id, r.item_id) for r in decontamination.find_leaks(table(spark, texts), benchmark).collect()} == {(1, 7), (2, 7), (5, 7)}
     kept = decontamination.without_leaks(table(spark, texts), benchmark)
     assert sorted(r.doc_id for r in kept.collect()) == [3, 4, 900, 901, 902, 902]
 
