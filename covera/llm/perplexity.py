@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from covera.llm.common import ByteGrams, distinct_sums, in_blocks, looked_up, parts, stored, sums, type_of, utf8
 
 _SYMBOLS = 257
+_MOST_BROADCAST_IDS = 5_000_000
 
 
 def _runs(order: int):
@@ -104,8 +105,10 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, held_back: float = 0.3, q
     of its own.  Repeated rows each get their row; an empty table gives none.
     """
     apart = F.pmod(F.xxhash64("doc_id", F.lit(3)), F.lit(1_000_000)) < int(held_back * 1_000_000)
-    ids = trusted.where("doc_id is not null").select(F.col("doc_id").alias("_id"), apart.alias("_apart")).distinct()
-    marked = docs.select("doc_id", "lang", "text").join(ids, F.col("doc_id") == F.col("_id"), "left")
+    ids = stored(trusted.where("doc_id is not null").select(F.col("doc_id").alias("_id"), apart.alias("_apart")).distinct(), "trusted")
+    # Up to this many ids take some 100 MB; beyond, the texts are shuffled to meet them.
+    few = ids.count() <= _MOST_BROADCAST_IDS
+    marked = docs.select("doc_id", "lang", "text").join(F.broadcast(ids) if few else ids, F.col("doc_id") == F.col("_id"), "left")
     scores = stored(score_perplexity(marked, ~F.col("_apart"), ["doc_id", "lang", "_apart"], order), "perplexity")
     others = scores.where("_apart and n_bytes > 0")
     level = F.percentile_approx("perplexity", quantile, 10_000)
