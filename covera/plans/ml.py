@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -121,12 +120,12 @@ class MissingModel(RuntimeError):
     """Raised when a scoring job finds no promoted model."""
 
 
-def load_promoted(spark: SparkSession, registry: str) -> tuple[PipelineModel, ml.RiskModel]:
+def load_promoted(spark: SparkSession, registry: str) -> tuple[ml.CostModel, ml.RiskModel]:
     cost_path, risk_path = f"{registry}/cout/promoted", f"{registry}/risque/promoted"
     for path in (cost_path, risk_path):
         if not files.contents(spark, path):
             raise MissingModel(f"no promoted model in {path}")
-    return PipelineModel.load(cost_path), ml.RiskModel.load(risk_path)
+    return ml.CostModel.load(spark, cost_path), ml.RiskModel.load(spark, risk_path)
 
 
 def underwrite_book(spark: SparkSession, base_dir: str, registry: str | None = None,
