@@ -138,7 +138,7 @@ class Block:
     scores: np.ndarray
 
 
-def _binnings(df: DataFrame, features: Sequence[str], scaled: Sequence[str], training: Sequence[Column], max_bins: int) -> list[Binning]:
+def bin_features(df: DataFrame, features: Sequence[str], scaled: Sequence[str], training: Sequence[Column], max_bins: int) -> list[Binning]:
     """Scale and split candidates of every training set, from its own rows, in one pass."""
     shares = F.array(*[F.lit(i / max_bins) for i in range(max_bins)])
     aggs = []
@@ -157,7 +157,7 @@ def _binnings(df: DataFrame, features: Sequence[str], scaled: Sequence[str], tra
     return out
 
 
-def _blocks(df: DataFrame, key: str, features: Sequence[str], labels: Sequence[Column], training: Sequence[Column], binnings: list[Binning]):
+def blocks_of(df: DataFrame, key: str, features: Sequence[str], labels: Sequence[Column], training: Sequence[Column], binnings: list[Binning]):
     n = df.count()
     cores = df.sparkSession.sparkContext.defaultParallelism
     parts = max(1, min(math.ceil(n / SMALL_BLOCK), cores * math.ceil(n / (LARGE_BLOCK * cores))))
@@ -173,23 +173,26 @@ def _blocks(df: DataFrame, key: str, features: Sequence[str], labels: Sequence[C
         def matrix(name: str) -> np.ndarray:
             return np.concatenate([c.flatten().to_numpy(zero_copy_only=False) for c in t[name].chunks]).reshape(t.num_rows, -1)
 
-        ids, x, y, used = t["key"].to_numpy().astype(np.uint64), matrix("x"), matrix("y").T, matrix("used").astype(bool)
-        mixed = ((ids * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32)).astype(np.uint32)
+        ids, x, y, used = mixed(t["key"].to_numpy()), matrix("x"), matrix("y").T, matrix("used").astype(bool)
         blocks = []
         for g, binning in enumerate(binnings):
             mine = np.flatnonzero(used[:, g])
-            blocks.append(Block(mixed[mine], binning.bins(x[mine]), y[:, mine], np.zeros((len(y), len(mine)), np.float32)))
+            blocks.append(Block(ids[mine], binning.bins(x[mine]), y[:, mine], np.zeros((len(y), len(mine)), np.float32)))
         yield pa.RecordBatch.from_pydict({"blocks": pa.array([pickle.dumps(blocks)], pa.large_binary())})
 
     return rows.mapInArrow(pack, "blocks binary").rdd.map(lambda r: pickle.loads(r[0]))
 
 
-def _drawn(key: np.ndarray, seed: int, share: float) -> np.ndarray:
-    """The rows of one round's sample; it depends only on their keys and the seed."""
+def mixed(ids: np.ndarray) -> np.ndarray:
+    return ((ids.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32)).astype(np.uint32)
+
+
+def uniform(key: np.ndarray, seed: int) -> np.ndarray:
+    """A number in [0, 1) per row that depends only on its key and the seed."""
     h = key ^ np.uint32(seed * 0x9E3779B9 & 0xFFFFFFFF)
     for shift, factor in ((16, 0x85EBCA6B), (13, 0xC2B2AE35)):
         h = (h ^ (h >> np.uint32(shift))) * np.uint32(factor)
-    return np.flatnonzero((h ^ (h >> np.uint32(16))) < share * 2.0 ** 32)
+    return (h ^ (h >> np.uint32(16))) / 2.0 ** 32
 
 
 def _errors(labels: np.ndarray, scores: np.ndarray, first: bool, logistic: bool) -> np.ndarray:
@@ -206,7 +209,7 @@ def _sums(blocks: list[Block], trees: list[list[Tree]], starts: np.ndarray, firs
     width = len(trees[0][0].feature) + 1
     out = np.zeros((len(blocks), len(trees[0]), width, 2, starts[-1]))
     for g, b in enumerate(blocks):
-        rows = _drawn(b.key, seed, share) if share < 1 else slice(None)
+        rows = np.flatnonzero(uniform(b.key, seed) < share) if share < 1 else slice(None)
         bins = b.bins[:, rows]
         for k, tree in enumerate(trees[g]):
             errors = _errors(b.labels[k, rows], b.scores[k, rows], first, logistic)
@@ -224,7 +227,7 @@ def _advance(blocks: list[Block], trees: list[list[list[Tree]]]) -> list[Block]:
             for g, b in enumerate(blocks)]
 
 
-def _level(tree_sums: np.ndarray, tree: Tree, starts: np.ndarray, min_leaf: int) -> np.ndarray:
+def add_level(tree_sums: np.ndarray, tree: Tree, starts: np.ndarray, min_leaf: int) -> np.ndarray:
     """Add the best split of every node of a level; returns the means below them."""
     below = []
     for n, s in tree_sums:
@@ -254,10 +257,10 @@ def fit(df: DataFrame, key: str, features: Sequence[str], scaled: Sequence[str],
 
     The first tree learns the labels, each later one the gradient of the loss, times the learning rate.
     """
-    binnings = _binnings(df, features, scaled, training, max_bins)
+    binnings = bin_features(df, features, scaled, training, max_bins)
     starts = np.cumsum([0] + [max(len(b.cuts[f]) for b in binnings) + 1 for f in range(len(features))])
     models = [[BoostedTrees(b, []) for _ in labels] for b in binnings]
-    base = _blocks(df, key, features, labels, training, binnings).persist(StorageLevel.MEMORY_AND_DISK)
+    base = blocks_of(df, key, features, labels, training, binnings).persist(StorageLevel.MEMORY_AND_DISK)
 
     state, old = base, None
     for turn in range(params["n_trees"]):
@@ -267,7 +270,7 @@ def fit(df: DataFrame, key: str, features: Sequence[str], scaled: Sequence[str],
             found = state.map(count).treeReduce(np.add, 1 if state.getNumPartitions() <= 64 else 2)
             for g, row in enumerate(trees):
                 for k, tree in enumerate(row):
-                    tree.values = _level(found[g, k], tree, starts, params["min_leaf"]) * (params["learning_rate"] if turn else 1.0)
+                    tree.values = add_level(found[g, k], tree, starts, params["min_leaf"]) * (params["learning_rate"] if turn else 1.0)
         if old is not None and old is not base:
             old.unpersist()
         for row, new in zip(models, trees):

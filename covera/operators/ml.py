@@ -16,13 +16,13 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression, RandomForestRegressor
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from covera.functions import rules
 from covera.functions.numeric import half_up
-from covera.operators import boosting
+from covera.operators import boosting, forest
 from covera.operators.ranking import id_bucket, number_rows
 
 FEATURES = ["age", "imc", "enfants", "sexe", "fumeur", "region_northwest", "region_southeast", "region_southwest"]
@@ -483,20 +483,11 @@ def compare_models(spark: SparkSession, encoded: DataFrame, seed: int = SEED) ->
     """Leaderboard of linear, random-forest and boosted regressors, plus a smoker-only baseline."""
     data = split_holdout(encoded, seed, 0.2).cache()
     train, test = data.where(~F.col("in_test")), data.where(F.col("in_test"))
-    assemble = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    models = {
-        "linear": LinearRegression(featuresCol="features", labelCol=LABEL, regParam=0.0, solver="normal"),
-        "random_forest": RandomForestRegressor(featuresCol="features", labelCol=LABEL, numTrees=100, maxDepth=30,
-                                               minInstancesPerNode=1, seed=seed, maxBins=MAX_BINS,
-                                               featureSubsetStrategy="all", subsamplingRate=1.0),
-    }
-
-    def run(item):
-        name, est = item
-        m = Pipeline(stages=[assemble, est]).fit(train)
-        return name, regression_scores(m.transform(test)).first()
-
-    scores = dict(map(run, models.items()))
+    linear = Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"),
+                              LinearRegression(featuresCol="features", labelCol=LABEL, regParam=0.0, solver="normal")]).fit(train)
+    scores = {"linear": regression_scores(linear.transform(test)).first()}
+    grown = forest.predict(data, "line_no", FEATURES, SCALED, LABEL, ~F.col("in_test"), 100, seed, MAX_BINS)
+    scores["random_forest"] = regression_scores(grown).first()
     boosted = cost_pipeline(BOOSTED_PARAMS, seed).fit(train)
     scores["gradient_boosting"] = regression_scores(boosted.transform(test)).first()
     base = split_holdout(encoded, seed, 0.3)

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from covera.operators import ml
+from covera.operators import forest, ml
 
 FEW = {"n_trees": 3, "max_depth": 2, "learning_rate": 0.1, "subsample": 0.8, "min_leaf": 1}
 
@@ -57,3 +57,21 @@ def test_trees_match_plain_boosting(spark, lines):
         _, _, left, a, b = min(splits, key=lambda s: s[0])
         want += np.where(left, a, b) * (0.1 if turn else 1.0)
     assert np.allclose(got, want, rtol=1e-5)
+
+
+def test_fully_grown_trees_return_their_labels(spark, lines):
+    rng = np.random.default_rng(3)
+    x, y = np.stack([rng.permutation(200), rng.integers(0, 3, 200)], axis=1).astype(np.uint8), rng.random(200)
+    assert np.allclose(forest.grow(x, y, np.ones(200), x), y)
+
+
+def test_a_forest_cut_into_parts_predicts_the_same(spark, lines, monkeypatch):
+    def predicted():
+        found = forest.predict(lines, "line_no", ml.FEATURES, ml.SCALED, "charges", F.col("line_no") % 5 != 0, 10, 42, 128)
+        return np.array(sorted((r.charges, r.prediction) for r in found.collect()))
+
+    whole = predicted()
+    monkeypatch.setattr(forest, "GROUP_ROWS", 60)
+    parts = predicted()
+    assert len(whole) == 80 and np.allclose(whole, parts)
+    assert np.abs(whole[:, 0] - whole[:, 1]).mean() < 500
