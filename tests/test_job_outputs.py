@@ -55,3 +55,11 @@ def test_rejected_predictions_and_load_reports_are_written(spark, sf01, tmp_path
             report = spark.read.parquet(f"{tmp_path}/{job.__name__}/report")
             assert report.count() == loads and table.count() == sum(r["appended"] for r in report.collect())
     assert len(glob.glob(f"{tmp_path}/load_weather_readings/archive/load=*")) == 2
+
+
+def test_files_of_many_clients_are_shared_among_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(Q, "CLIENTS_PER_TASK", 2)
+    export = spark.createDataFrame([(k, *[None] * 8, []) for k in range(20)], EXPORT)
+    Q.write_subject_export(export, f"{tmp_path}/out", file_per_client=True)
+    files = glob.glob(f"{tmp_path}/out/csv/client_id=*/part-*")
+    assert len(files) == 20 and len({path.split("/part-")[1][:5] for path in files}) > 2
