@@ -82,3 +82,9 @@ def test_training_fits_the_holdout_and_all_folds_together(spark, lines, tmp_path
     card, jobs = jobs_of(spark, lambda: train(spark, lines, str(tmp_path), FEW).first())
     assert card["n_train"] + card["n_test"] == 400 and card["promoted"]
     assert jobs < 90
+
+
+def test_the_models_saved_last_are_used(spark, lines, tmp_path):
+    for trees in (1, 2):
+        ml.cost_pipeline({**FEW, "n_trees": trees}).fit(lines).save(f"{tmp_path}/promoted")
+    assert len(ml.CostModel.load(spark, f"{tmp_path}/promoted").trees.trees) == 2
