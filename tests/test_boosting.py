@@ -88,3 +88,9 @@ def test_the_models_saved_last_are_used(spark, lines, tmp_path):
     for trees in (1, 2):
         ml.cost_pipeline({**FEW, "n_trees": trees}).fit(lines).save(f"{tmp_path}/promoted")
     assert len(ml.CostModel.load(spark, f"{tmp_path}/promoted").trees.trees) == 2
+
+
+def test_all_sizes_of_a_learning_curve_share_their_jobs(spark, lines):
+    rows, jobs = jobs_of(spark, lambda: ml.learning_curve(spark, lines, FEW, sizes=(0.2, 0.6, 1.0)).collect())
+    assert [r["n_train"] for r in rows] == [64, 192, 320]
+    assert jobs < 60
