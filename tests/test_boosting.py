@@ -77,7 +77,7 @@ def test_a_forest_cut_into_parts_predicts_the_same(spark, lines, monkeypatch):
     assert np.abs(whole[:, 0] - whole[:, 1]).mean() < 500
 
 
-@pytest.mark.parametrize("train", [ml.train_risk_model])
+@pytest.mark.parametrize("train", [ml.train_cost_model, ml.train_risk_model])
 def test_training_fits_the_holdout_and_all_folds_together(spark, lines, tmp_path, train):
     card, jobs = jobs_of(spark, lambda: train(spark, lines, str(tmp_path), FEW).first())
     assert card["n_train"] + card["n_test"] == 400 and card["promoted"]
