@@ -2,8 +2,11 @@
 
 Cross-validation and one-against-rest classes fit the same settings again and again.  Here all these
 models grow together: one pass over the rows finds the next level of the current tree of every model,
-so the number of Spark jobs depends on the settings only.  Rows stay in cached blocks; the tasks return
+so the number of Spark jobs depends on the settings only.  Rows stay in cached parts; the tasks return
 sums per bin, never rows.
+
+Trees see only the bins of a row, so rows with equal bins always have equal scores.  They form one cell:
+a tree first adds up the rows that it draws by cell, and all further work is done once per cell.
 """
 
 from __future__ import annotations
@@ -12,7 +15,7 @@ import math
 import pickle
 import time
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 from functools import partial
 
 import numpy as np
@@ -22,8 +25,11 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-SMALL_BLOCK, LARGE_BLOCK = 20_000, 200_000
-RESTART = 25
+SMALL_PART, LARGE_PART = 5_000, 400_000
+# After so many trees their scores are stored; until then each pass adds them up again, which costs less.
+KEPT_TURNS = 10
+# Features are counted together as long as their bins have at most this many combinations.
+COMBINED = 1024
 
 
 @dataclass
@@ -129,58 +135,62 @@ def load(spark: SparkSession, path: str) -> dict[str, BoostedTrees]:
 # ---------------------------------------------------------------- fitting
 
 @dataclass
-class Block:
-    """Some rows of one training set: bins per feature, labels and scores per target."""
+class Cells:
+    """One training set in a part of the table, as cells of rows with equal bins (and classes).
 
-    key: np.ndarray
+    ``of_row`` names the cell of each row of the part; rows outside the set have the number after the last.
+    ``drawn`` counts the rows of each cell that the current tree learns from, ``errors`` adds up their errors.
+    """
+
+    of_row: np.ndarray
     bins: np.ndarray
-    labels: np.ndarray
+    codes: list[np.ndarray]
+    classes: np.ndarray | None
     scores: np.ndarray
+    drawn: np.ndarray | None = None
+    errors: np.ndarray | None = None
+
+
+@dataclass
+class Part:
+    """A part of the table: keys and labels of its rows, and the cells of every training set."""
+
+    key: np.ndarray
+    labels: np.ndarray | None
+    sets: list[Cells]
 
 
 def bin_features(df: DataFrame, features: Sequence[str], scaled: Sequence[str], training: Sequence[Column], max_bins: int) -> list[Binning]:
     """Scale and split candidates of every training set, from its own rows, in one pass."""
     shares = F.array(*[F.lit(i / max_bins) for i in range(max_bins)])
-    aggs = []
-    for rows in training:
-        for f in features:
-            x = F.when(rows, F.col(f).cast("double"))
-            aggs += [F.avg(x), F.stddev_samp(x), F.percentile_approx(x, shares, 10_000)] if f in scaled else [F.lit(0.0), F.lit(1.0), F.array(F.lit(0.0))]
-    found = iter(df.agg(*[a.alias(f"c{i}") for i, a in enumerate(aggs)]).first())
+    used = F.filter(F.array(*[F.when(rows, F.lit(g)) for g, rows in enumerate(training)]), lambda g: g.isNotNull())
+    members = df.select(F.explode(used).alias("_set"), *[F.col(f).cast("double").alias(f) for f in scaled])
+    stats = [F.struct(F.avg(f), F.stddev_samp(f), F.percentile_approx(f, shares, 10_000)).alias(f) for f in scaled]
+    found = {r["_set"]: r for r in members.groupBy("_set").agg(*stats).collect()}
+    if len(found) < len(training) or any(r[f][0] is None for r in found.values() for f in scaled):
+        raise ValueError("a training set has no rows")
     out = []
-    for _ in training:
-        stats = [(next(found), next(found), next(found)) for _ in features]
-        if any(mean is None for mean, _, _ in stats):
-            raise ValueError("a training set has no rows")
-        mean, scale = np.array([s[0] for s in stats]), np.array([s[1] or 1.0 for s in stats])
-        out.append(Binning(mean, scale, [np.unique((np.array(s[2]) - m) / d) for s, m, d in zip(stats, mean, scale)]))
+    for g in range(len(training)):
+        own = [found[g][f] if f in scaled else (0.0, 1.0, [0.0]) for f in features]
+        mean, scale = np.array([s[0] for s in own]), np.array([s[1] or 1.0 for s in own])
+        out.append(Binning(mean, scale, [np.unique((np.array(s[2]) - m) / d) for s, m, d in zip(own, mean, scale)]))
     return out
 
 
-def blocks_of(df: DataFrame, key: str, features: Sequence[str], labels: Sequence[Column], training: Sequence[Column], binnings: list[Binning]):
-    n = df.count()
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    parts = max(1, min(math.ceil(n / SMALL_BLOCK), cores * math.ceil(n / (LARGE_BLOCK * cores))))
-    rows = df.select(F.col(key).cast("long").alias("key"), F.array(*[F.col(f).cast("double") for f in features]).alias("x"),
-                     F.array(*[y.cast("double") for y in labels]).alias("y"), F.array(*training).alias("used")).repartition(parts, "key")
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = [b for b in batches if b.num_rows]
-        if not found:
-            return
-        t = pa.Table.from_batches(found)
-
-        def matrix(name: str) -> np.ndarray:
-            return np.concatenate([c.flatten().to_numpy(zero_copy_only=False) for c in t[name].chunks]).reshape(t.num_rows, -1)
+def rows_of(df: DataFrame, key: str, features: Sequence[str], labels: Sequence[Column], training: Sequence[Column]) -> DataFrame:
+    """Key, features, labels and training sets of every row, as arrays."""
+    return df.select(F.col(key).cast("long").alias("key"), F.array(*[F.col(f).cast("double") for f in features]).alias("x"),
+                     F.array(*[y.cast("double") for y in labels]).alias("y"), F.array(*training).alias("used"))
 
-        ids, x, y, used = mixed(t["key"].to_numpy()), matrix("x"), matrix("y").T, matrix("used").astype(bool)
-        blocks = []
-        for g, binning in enumerate(binnings):
-            mine = np.flatnonzero(used[:, g])
-            blocks.append(Block(ids[mine], binning.bins(x[mine]), y[:, mine], np.zeros((len(y), len(mine)), np.float32)))
-        yield pa.RecordBatch.from_pydict({"blocks": pa.array([pickle.dumps(blocks)], pa.large_binary())})
 
-    return rows.mapInArrow(pack, "blocks binary").rdd.map(lambda r: pickle.loads(r[0]))
+def matrices(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, ...] | None:
+    """What ``rows_of`` gives as mixed keys and matrices (labels: a row per label); None without rows."""
+    found = [b for b in batches if b.num_rows]
+    if not found:
+        return None
+    t = pa.Table.from_batches(found)
+    x, y, used = (np.concatenate([c.flatten().to_numpy(zero_copy_only=False) for c in t[name].chunks]).reshape(t.num_rows, -1) for name in ("x", "y", "used"))
+    return mixed(t["key"].to_numpy()), x, np.ascontiguousarray(y.T), used.astype(bool)
 
 
 def mixed(ids: np.ndarray) -> np.ndarray:
@@ -195,60 +205,105 @@ def uniform(key: np.ndarray, seed: int) -> np.ndarray:
     return (h ^ (h >> np.uint32(16))) / 2.0 ** 32
 
 
-def _errors(labels: np.ndarray, scores: np.ndarray, first: bool, logistic: bool) -> np.ndarray:
-    """What the next tree learns: the labels at first, then the negative gradient of the loss."""
-    if first:
-        return labels
-    if logistic:
-        return 4.0 * labels / (1.0 + np.exp(np.minimum(2.0 * labels * scores, 700.0)))
-    return 2.0 * (labels - scores)
-
-
-def _sums(blocks: list[Block], trees: list[list[Tree]], starts: np.ndarray, first: bool, logistic: bool, seed: int, share: float) -> np.ndarray:
-    """Rows and errors per training set, label, node of the next level, and bin."""
-    width = len(trees[0][0].feature) + 1
-    out = np.zeros((len(blocks), len(trees[0]), width, 2, starts[-1]))
-    for g, b in enumerate(blocks):
-        rows = np.flatnonzero(uniform(b.key, seed) < share) if share < 1 else slice(None)
-        bins = b.bins[:, rows]
-        for k, tree in enumerate(trees[g]):
-            errors = _errors(b.labels[k, rows], b.scores[k, rows], first, logistic)
-            node = tree.nodes(bins).astype(np.int64)
-            for f, (a, z) in enumerate(zip(starts, starts[1:])):
-                at = node * (z - a) + bins[f]
-                out[g, k, :, 0, a:z] = np.bincount(at, minlength=width * (z - a)).reshape(width, -1)
-                out[g, k, :, 1, a:z] = np.bincount(at, errors, width * (z - a)).reshape(width, -1)
+def combined(sizes: Sequence[int]) -> list[list[int]]:
+    """Groups of neighbouring features that are counted together."""
+    out, room = [], 0
+    for f, size in enumerate(sizes):
+        if out and room * size <= COMBINED:
+            out[-1].append(f)
+            room *= size
+        else:
+            out.append([f])
+            room = size
     return out
 
 
-def _advance(blocks: list[Block], trees: list[list[list[Tree]]]) -> list[Block]:
-    """Add the leaves of new trees to the scores."""
-    return [replace(b, scores=(b.scores + np.stack([BoostedTrees(None, t).scores(b.bins) for t in trees[g]])).astype(np.float32))
-            for g, b in enumerate(blocks)]
+def _part(key: np.ndarray, x: np.ndarray, y: np.ndarray, used: np.ndarray, binnings: list[Binning], sizes: list[int], logistic: bool) -> Part:
+    sets = []
+    for g, binning in enumerate(binnings):
+        mine = np.flatnonzero(used[:, g])
+        bins = binning.bins(x[mine])
+        codes = [np.ravel_multi_index(bins[group], [sizes[f] for f in group]) for group in combined(sizes)]
+        cell = np.zeros(len(mine), np.int64)
+        for code in [*codes, *(y[:, mine] > 0 if logistic else [])]:
+            cell = pd.factorize(cell * (COMBINED + 1) + code)[0]
+        first = np.zeros(cell.max(initial=-1) + 1, np.int64)
+        first[cell] = np.arange(len(mine))
+        of_row = np.full(len(key), len(first), np.int32)
+        of_row[mine] = cell
+        sets.append(Cells(of_row, bins[:, first], [c[first].astype(np.uint16) for c in codes], y[:, mine[first]] if logistic else None,
+                          np.zeros((len(y), len(first)), np.float32)))
+    return Part(key, None if logistic else y, sets)
+
+
+def _advance(part: Part, trees: list[list[Tree]]) -> Part:
+    """Add the leaves of the trees of every model to its scores."""
+    models = iter(trees)
+    for c in part.sets:
+        for scores in c.scores:
+            for tree in next(models):
+                scores += tree.values[tree.nodes(c.bins)]
+    return part
+
+
+def _draw(part: Part, first: bool, seed: int, share: float) -> Part:
+    """Draw rows and add up what the next tree learns from them: the labels at first, then the negative gradient of the loss."""
+    rows = np.flatnonzero(uniform(part.key, seed) < share) if share < 1 else slice(None)
+    labels = None if part.labels is None else part.labels[:, rows]
+    for c in part.sets:
+        n, of_row = c.bins.shape[1], c.of_row[rows]
+        c.drawn = np.bincount(of_row, minlength=n + 1)[:n].astype(float)
+        if labels is None:
+            c.errors = c.drawn * (c.classes if first else 4.0 * c.classes / (1.0 + np.exp(np.minimum(2.0 * c.classes * c.scores, 700.0))))
+        else:
+            sums = np.stack([np.bincount(of_row, y, n + 1)[:n] for y in labels])
+            c.errors = sums if first else 2.0 * (sums - c.drawn * c.scores)
+    return part
+
+
+def _sums(part: Part, trees: list[Tree], starts: np.ndarray) -> np.ndarray:
+    """Rows and errors per tree, node of the next level, and bin."""
+    width, sizes = len(trees[0].feature) + 1, np.diff(starts).tolist()
+    out = np.zeros((len(trees), width, 2, starts[-1]))
+    learners = ((c, errors) for c in part.sets for errors in c.errors)
+    for own, tree, (c, errors) in zip(out, trees, learners):
+        node = tree.nodes(c.bins).astype(np.int64)
+        for group, code in zip(combined(sizes), c.codes):
+            shape = [width, *(sizes[f] for f in group)]
+            at = node * math.prod(shape[1:]) + code
+            for i, values in enumerate((c.drawn, errors)):
+                found = np.bincount(at, values, math.prod(shape)).reshape(shape)
+                for axis, f in enumerate(group, 1):
+                    own[:, i, starts[f] : starts[f + 1]] = found.sum(axis=tuple(a for a in range(1, len(shape)) if a != axis))
+    return out
 
 
-def add_level(tree_sums: np.ndarray, tree: Tree, starts: np.ndarray, min_leaf: int) -> np.ndarray:
-    """Add the best split of every node of a level; returns the means below them."""
-    below = []
-    for n, s in tree_sums:
-        total_n, total = n[: starts[1]].sum(), s[: starts[1]].sum()
-        best = (0.0, 0, 255, total_n, total)
+def add_level(sums: np.ndarray, trees: Sequence[Tree], starts: np.ndarray, min_leaf: int) -> np.ndarray:
+    """Add the best split of every node of a level to each tree; returns the means below them, a row per tree."""
+    n, s = (sums[:, :, i].reshape(-1, starts[-1]) for i in (0, 1))
+    total_n, total = n[:, : starts[1]].sum(axis=1), s[:, : starts[1]].sum(axis=1)
+    nodes, least = np.arange(len(n)), max(min_leaf, 1)
+    best, feature, cut = np.zeros(len(n)), np.zeros(len(n), np.int64), np.full(len(n), 255)
+    left_n, left = total_n.copy(), total.copy()
+    margin = 1e-12 * total ** 2 / np.maximum(total_n, 1)
+    with np.errstate(divide="ignore", invalid="ignore"):
         for f, (a, b) in enumerate(zip(starts, starts[1:])):
-            left_n, left = n[a:b].cumsum()[:-1], s[a:b].cumsum()[:-1]
-            right_n, right = total_n - left_n, total - left
-            with np.errstate(divide="ignore", invalid="ignore"):
-                gain = left ** 2 / left_n + right ** 2 / right_n - total ** 2 / total_n
-            gain = np.where((left_n >= max(min_leaf, 1)) & (right_n >= max(min_leaf, 1)), gain, 0.0)
-            if len(gain) and gain.max() > best[0] + 1e-12 * total ** 2 / max(total_n, 1):
-                i = int(gain.argmax())
-                best = (float(gain[i]), f, i, left_n[i], left[i])
-        gain, f, cut, left_n, left = best
-        tree.feature.append(f)
-        tree.cut.append(cut)
-        tree.gain.append(gain)
-        mean = total / total_n if total_n else 0.0
-        below += [left / left_n if left_n else mean, (total - left) / (total_n - left_n) if total_n > left_n else mean]
-    return np.array(below)
+            if b - a < 2:
+                continue
+            below_n, below = n[:, a:b].cumsum(axis=1)[:, :-1], s[:, a:b].cumsum(axis=1)[:, :-1]
+            above_n, above = total_n[:, None] - below_n, total[:, None] - below
+            gain = below ** 2 / below_n + above ** 2 / above_n - (total ** 2 / total_n)[:, None]
+            gain = np.where((below_n >= least) & (above_n >= least), gain, 0.0)
+            at = gain.argmax(axis=1)
+            better = gain[nodes, at] > best + margin
+            best[better], feature[better], cut[better] = gain[nodes, at][better], f, at[better]
+            left_n[better], left[better] = below_n[nodes, at][better], below[nodes, at][better]
+        mean = np.where(total_n > 0, total / total_n, 0.0)
+        means = np.stack([np.where(left_n > 0, left / left_n, mean), np.where(total_n > left_n, (total - left) / (total_n - left_n), mean)], axis=1)
+    for tree, *found in zip(trees, *(v.reshape(len(trees), -1).tolist() for v in (feature, cut, best))):
+        for own, new in zip((tree.feature, tree.cut, tree.gain), found):
+            own += new
+    return means.reshape(len(trees), -1)
 
 
 def fit(df: DataFrame, key: str, features: Sequence[str], scaled: Sequence[str], labels: Sequence[Column], training: Sequence[Column],
@@ -258,29 +313,36 @@ def fit(df: DataFrame, key: str, features: Sequence[str], scaled: Sequence[str],
     The first tree learns the labels, each later one the gradient of the loss, times the learning rate.
     """
     binnings = bin_features(df, features, scaled, training, max_bins)
-    starts = np.cumsum([0] + [max(len(b.cuts[f]) for b in binnings) + 1 for f in range(len(features))])
-    models = [[BoostedTrees(b, []) for _ in labels] for b in binnings]
-    base = blocks_of(df, key, features, labels, training, binnings).persist(StorageLevel.MEMORY_AND_DISK)
+    sizes = [max(len(b.cuts[f]) for b in binnings) + 1 for f in range(len(features))]
+    starts = np.cumsum([0] + sizes)
 
-    state, old = base, None
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = matrices(batches)
+        if rows:
+            yield pa.RecordBatch.from_pydict({"part": pa.array([pickle.dumps(_part(*rows, binnings, sizes, logistic))], pa.binary())})
+
+    n, cores = df.count(), df.sparkSession.sparkContext.defaultParallelism
+    parts = max(1, min(math.ceil(n / SMALL_PART), cores * math.ceil(n / (LARGE_PART * cores))))
+    # Similar rows come into the same part, where they share cells.
+    packed = rows_of(df, key, features, labels, training).repartitionByRange(parts, "x", "key").mapInArrow(pack, "part binary").persist()
+    state, kept, done = packed.rdd.map(lambda r: pickle.loads(r[0])), [], 0
+    grown: list[list[Tree]] = [[] for _ in range(len(training) * len(labels))]
     for turn in range(params["n_trees"]):
-        trees = [[Tree() for _ in labels] for _ in binnings]
+        if turn - done == KEPT_TURNS:
+            state = state.map(partial(_advance, trees=[own[done:] for own in grown])).persist(StorageLevel.MEMORY_AND_DISK)
+            kept, done = [*kept, state], turn
+        trees = [Tree() for _ in grown]
+        draw = partial(_draw, first=turn == 0, seed=seed + turn, share=params["subsample"])
+        current = state.map(partial(_advance, trees=[own[done:] for own in grown])).map(draw)
         for _ in range(params["max_depth"]):
-            count = partial(_sums, trees=trees, starts=starts, first=turn == 0, logistic=logistic, seed=seed + turn, share=params["subsample"])
-            found = state.map(count).treeReduce(np.add, 1 if state.getNumPartitions() <= 64 else 2)
-            for g, row in enumerate(trees):
-                for k, tree in enumerate(row):
-                    tree.values = add_level(found[g, k], tree, starts, params["min_leaf"]) * (params["learning_rate"] if turn else 1.0)
-        if old is not None and old is not base:
-            old.unpersist()
-        for row, new in zip(models, trees):
-            for m, t in zip(row, new):
-                m.trees.append(t)
-        # Starting again from the first blocks now and then keeps the chain of blocks short.
-        again = turn % RESTART == RESTART - 1
-        step = [[m.trees[:] if again else m.trees[-1:] for m in row] for row in models]
-        old, state = state, (base if again else state).map(partial(_advance, trees=step)).persist(StorageLevel.MEMORY_AND_DISK)
-    for blocks in (old, state, base):
-        if blocks is not None:
-            blocks.unpersist()
-    return models
+            found = current.map(partial(_sums, trees=trees, starts=starts)).treeReduce(np.add, 1 if parts <= 64 else 2)
+            means = add_level(found, trees, starts, params["min_leaf"])
+        for own, tree, values in zip(grown, trees, means):
+            tree.values = values * (params["learning_rate"] if turn else 1.0)
+            own.append(tree)
+        while len(kept) > 1:
+            kept.pop(0).unpersist()
+    for old in (*kept, packed):
+        old.unpersist()
+    models = iter(grown)
+    return [[BoostedTrees(b, next(models)) for _ in labels] for b in binnings]

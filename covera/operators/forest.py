@@ -7,7 +7,10 @@ bounded size.  Each group then grows its part of the tree in one task, and predi
 
 from __future__ import annotations
 
+import math
+import pickle
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -15,28 +18,38 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from covera.operators.boosting import Block, Tree, add_level, bin_features, blocks_of, mixed, uniform
+from covera.operators.boosting import Tree, add_level, bin_features, matrices, mixed, rows_of, uniform
 
 GROUP_ROWS, UPPER_LEVELS = 200_000, 7
+SMALL_BLOCK, LARGE_BLOCK = 20_000, 200_000
 # Chances of being drawn at most 0, 1, 2, ... times when as many rows are drawn as there are.
 _DRAWS = np.cumsum([np.exp(-1.0) / f for f in (1, 1, 2, 6, 24, 120, 720, 5040)])
 
 
+@dataclass
+class Block:
+    """Some training rows: mixed keys, bins per feature, and labels."""
+
+    key: np.ndarray
+    bins: np.ndarray
+    labels: np.ndarray
+
+
 def _weights(key: np.ndarray, seed: int) -> np.ndarray:
     """How often each row is drawn into the sample of one tree."""
     return np.searchsorted(_DRAWS, uniform(key, seed), side="right").astype(float)
 
 
-def _sums(blocks: list[Block], trees: list[Tree], starts: np.ndarray, seed: int) -> np.ndarray:
+def _sums(b: Block, trees: list[Tree], starts: np.ndarray, seed: int) -> np.ndarray:
     """Rows drawn and their labels per tree, node of the next level, and bin."""
-    (b,), width = blocks, len(trees[0].feature) + 1
+    width = len(trees[0].feature) + 1
     out = np.zeros((len(trees), width, 2, starts[-1]))
     for k, tree in enumerate(trees):
         w, node = _weights(b.key, seed + k), tree.nodes(b.bins).astype(np.int64)
         for f, (a, z) in enumerate(zip(starts, starts[1:])):
             at = node * (z - a) + b.bins[f]
             out[k, :, 0, a:z] = np.bincount(at, w, width * (z - a)).reshape(width, -1)
-            out[k, :, 1, a:z] = np.bincount(at, w * b.labels[0], width * (z - a)).reshape(width, -1)
+            out[k, :, 1, a:z] = np.bincount(at, w * b.labels, width * (z - a)).reshape(width, -1)
     return out
 
 
@@ -89,14 +102,24 @@ def predict(df: DataFrame, key: str, features: Sequence[str], scaled: Sequence[s
     """Label and ``prediction``, the mean over all trees, of every row that is not a training row."""
     binning, = bin_features(df, features, scaled, [training], max_bins)
     starts = np.cumsum([0] + [len(c) + 1 for c in binning.cuts])
-    blocks = blocks_of(df, key, features, [F.col(label)], [training], [binning]).persist()
+    rows = rows_of(df, key, features, [F.col(label)], [training])
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = matrices(batches)
+        if found:
+            ids, x, (y,), used = found
+            mine = np.flatnonzero(used[:, 0])
+            yield pa.RecordBatch.from_pydict({"block": pa.array([pickle.dumps(Block(ids[mine], binning.bins(x[mine]), y[mine]))], pa.large_binary())})
+
+    n, cores = df.count(), df.sparkSession.sparkContext.defaultParallelism
+    parts = max(1, min(math.ceil(n / SMALL_BLOCK), cores * math.ceil(n / (LARGE_BLOCK * cores))))
+    blocks = rows.repartition(parts, "key").mapInArrow(pack, "block binary").rdd.map(lambda r: pickle.loads(r[0])).persist()
     trees = [Tree() for _ in range(n_trees)]
     for _ in range(UPPER_LEVELS):
         found = blocks.map(partial(_sums, trees=trees, starts=starts, seed=seed)).treeReduce(np.add, 2)
         if found[:, :, 0, : starts[1]].sum(axis=2).max() <= GROUP_ROWS:
             break
-        for sums, tree in zip(found, trees):
-            add_level(sums, tree, starts, 1)
+        add_level(found, trees, starts, 1)
     blocks.unpersist()
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from covera.operators import forest, ml
+from covera.operators import boosting, forest, ml
 
 FEW = {"n_trees": 3, "max_depth": 2, "learning_rate": 0.1, "subsample": 0.8, "min_leaf": 1}
 
@@ -94,3 +94,13 @@ def test_all_sizes_of_a_learning_curve_share_their_jobs(spark, lines):
     rows, jobs = jobs_of(spark, lambda: ml.learning_curve(spark, lines, FEW, sizes=(0.2, 0.6, 1.0)).collect())
     assert [r["n_train"] for r in rows] == [64, 192, 320]
     assert jobs < 60
+
+
+def test_rows_with_equal_bins_are_one_cell():
+    x = np.tile([[1.0, 0.0], [2.0, 1.0], [2.0, 0.0]], (50, 1))
+    binning = boosting.Binning(np.zeros(2), np.ones(2), [np.array([1.0]), np.array([0.0])])
+    used = np.arange(150)[:, None] < 100
+    part = boosting._part(np.arange(150, dtype=np.uint32), x, x[:, :1].T, used, [binning], [2, 2], False)
+    assert part.sets[0].bins.shape == (2, 3)
+    boosting._draw(part, True, 1, 1.0)
+    assert part.sets[0].drawn.sum() == 100 and part.sets[0].errors.sum() == x[:100, 0].sum()
