@@ -3,7 +3,8 @@
 Every start, end and scoring of a client is an event on a day.  Running totals over a client's
 events give the periods in which nothing changes; only these periods are split by month.  Events
 are first reduced to one row per client and day, so a client with very many scorings still has no
-more rows than there are days.
+more rows than there are days.  Rows are dealt by client and day before that, so that a task's
+memory depends on the size of a shuffle partition, not on how the tables are cut into files.
 """
 
 from __future__ import annotations
@@ -26,11 +27,12 @@ def covered_periods(contrats: DataFrame, predictions: DataFrame, as_of: dt.date)
     none = F.lit(None)
     changes = cover.select("client_id", F.explode(F.array(
         F.struct(F.col("date_debut").alias("jour"), F.lit(1).alias("n"), F.col("prime").alias("prime")),
-        F.struct(F.col("fin").alias("jour"), F.lit(-1).alias("n"), (-F.col("prime")).alias("prime")))).alias("e"))
-    scored = predictions.where("cout_predit is not null and date_prediction is not null")
-    latest = (scored.groupBy("client_id", F.to_date("date_prediction").alias("jour"))
+        F.struct(F.col("fin").alias("jour"), F.lit(-1).alias("n"), (-F.col("prime")).alias("prime")))).alias("e")).select("client_id", "e.*").repartition("client_id", "jour")
+    scored = predictions.where("cout_predit is not null and date_prediction is not null").select(
+        "client_id", F.to_date("date_prediction").alias("jour"), "cout_predit", "date_prediction", "prediction_id").repartition("client_id", "jour")
+    latest = (scored.groupBy("client_id", "jour")
               .agg(F.max_by("cout_predit", F.struct("date_prediction", "prediction_id")).alias("cout")))
-    events = (changes.groupBy("client_id", "e.jour").agg(F.sum("e.n").alias("n"), F.sum("e.prime").alias("prime"))
+    events = (changes.groupBy("client_id", "jour").agg(F.sum("n").alias("n"), F.sum("prime").alias("prime"))
               .withColumn("cout", none.cast(latest.schema["cout"].dataType))
               .unionByName(latest.where(F.col("jour") < F.lit(as_of)), allowMissingColumns=True))
     days = events.groupBy("client_id", "jour").agg(F.sum("n").alias("n"), F.sum("prime").alias("prime"), F.max("cout").alias("cout"))

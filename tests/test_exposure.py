@@ -2,7 +2,7 @@ import datetime as dt
 import random
 from collections import defaultdict
 
-from covera.operators.exposure import earned_premiums
+from covera.operators.exposure import covered_periods, earned_premiums
 
 DAY = dt.timedelta(days=1)
 
@@ -45,3 +45,10 @@ def test_earned_premiums_match_a_count_day_by_day(spark):
         exact = want[r.mois, r.region]
         assert all(abs(a - b) < 1e-6 for a, b in zip(exact, (r.jours, r.jours_scores, r.primes, r.primes_scores, r.couts)))
         assert r.ratio is None if not exact[3] else abs(r.ratio - exact[4] / exact[3]) < 1e-9
+
+
+def test_scorings_are_dealt_before_they_are_sorted(spark):
+    scorings = spark.createDataFrame([], "prediction_id long, client_id long, cout_predit int, date_prediction timestamp_ntz")
+    contracts = spark.createDataFrame([], "contrat_id long, client_id long, prime_mensuelle int, date_debut date, date_fin date")
+    plan = covered_periods(contracts, scorings, dt.date(2024, 6, 10))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RepartitionByExpression") == 2
