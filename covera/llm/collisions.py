@@ -20,7 +20,7 @@ from xxhash import xxh3_128_digest
 
 from covera.llm.common import parts, stored, type_of, utf8
 from covera.llm.components import connected_components
-from covera.llm.near_copies import shingle_sets
+from covera.llm.near_copies import maybe_among, shingle_sets
 
 _SLOTS, _MATCHES, _BITS = 64, 34, 2048
 _RNG = np.random.default_rng(12)
@@ -164,7 +164,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 2, percent: int = 80, id_col
     families = stored(_families(classes, 5 * block), "families")
     sizes = families.groupBy("family").agg(F.count("*").alias("total"))
     place = _dealt(families.join(sizes, "family"), "family", block).withColumn("bundle", F.pmod(F.xxhash64("family"), F.lit(families.count() // 1_000 + 1)))
-    links = source.join(place, "id").groupBy("bundle", "i", "j").applyInArrow(_confirmed(shingle, percent), "a long, b long")
+    links = maybe_among(source, families).join(place, "id").groupBy("bundle", "i", "j").applyInArrow(_confirmed(shingle, percent), "a long, b long")
     same = able.join(classes.select("digest", "n", F.col("id").alias("b")), ["digest", "n"]).select(F.col("id").alias("a"), "b").where("a != b")
     found = connected_components(links.unionByName(same))
     component = F.coalesce("component", "id")

@@ -202,7 +202,7 @@ def _families(classes: DataFrame) -> DataFrame:
     return connected_components(near.select(F.col("id").alias("a"), F.col("component").alias("b")).unionByName(more)).withColumnRenamed("component", "family")
 
 
-def _maybe_among(source: DataFrame, members: DataFrame) -> DataFrame:
+def maybe_among(source: DataFrame, members: DataFrame) -> DataFrame:
     """The rows whose id is in members, and few others: a Bloom filter of 2 MB, whatever the size.
 
     It spares most texts the shuffle of the exact join that follows.
@@ -231,7 +231,7 @@ def near_copy_groups(docs: DataFrame, shingle: int = 5, percent: int = 80, id_co
     sizes = families.groupBy("family").agg(F.count("*").alias("size"))
     bundles = max(1, families.count() // _BLOCK)
     place = _dealt(families.join(sizes, "family"), "family", bundles)
-    together = _maybe_among(source, families).join(place, "id")
+    together = maybe_among(source, families).join(place, "id")
     links = together.groupBy("bundle", "i", "j").applyInArrow(_compare(shingle, percent), "a long, b long")
     same = able.join(classes.select("digest", "n", F.col("id").alias("b")), ["digest", "n"]).select(F.col("id").alias("a"), "b")
     found = connected_components(links.unionByName(same.where("a != b")))
