@@ -25,7 +25,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-SMALL_PART, LARGE_PART = 5_000, 400_000
+SMALL_PART, LARGE_PART = 15_000, 400_000
 # After so many trees their scores are stored; until then each pass adds them up again, which costs less.
 KEPT_TURNS = 10
 # Features are counted together as long as their bins have at most this many combinations.
@@ -57,16 +57,27 @@ class Tree:
 
     def nodes(self, bins: np.ndarray) -> np.ndarray:
         """The node, from 0 in its level, that each row reaches below the splits found so far."""
-        node = np.zeros(bins.shape[1], np.uint8)
-        first = 0
-        while first < len(self.feature):
-            width = first + 1
-            right = np.zeros(bins.shape[1], bool)
-            for k in range(width):
-                right |= (node == k) & (bins[self.feature[first + k]] > self.cut[first + k])
-            node = 2 * node + right
-            first += width
-        return node
+        return _nodes(*_splits([self]), bins)[0]
+
+
+def _splits(trees: Sequence[Tree]) -> tuple[np.ndarray, np.ndarray]:
+    """Features and cuts of trees of equal depth, a row per tree."""
+    return np.array([t.feature for t in trees], np.uint16), np.array([t.cut for t in trees], np.uint8)
+
+
+def _nodes(feature: np.ndarray, cut: np.ndarray, bins: np.ndarray) -> np.ndarray:
+    """The nodes that the rows reach below the splits of each tree, a row per tree."""
+    node, ways, first = np.zeros((len(feature), bins.shape[1]), np.uint8), [], 0
+    while first < feature.shape[1]:
+        level = slice(first, 2 * first + 1)
+        right = bins[feature[:, level]] > cut[:, level, None]
+        # Of all splits of the level, each row follows the one of its own node.
+        for way in reversed(ways):
+            right = np.where(way[:, None], right[:, 1::2], right[:, ::2])
+        ways.append(right[:, 0])
+        node = 2 * node + ways[-1]
+        first = level.stop
+    return node
 
 
 @dataclass
@@ -231,18 +242,19 @@ def _part(key: np.ndarray, x: np.ndarray, y: np.ndarray, used: np.ndarray, binni
         first[cell] = np.arange(len(mine))
         of_row = np.full(len(key), len(first), np.int32)
         of_row[mine] = cell
-        sets.append(Cells(of_row, bins[:, first], [c[first].astype(np.uint16) for c in codes], y[:, mine[first]] if logistic else None,
+        sets.append(Cells(of_row, np.ascontiguousarray(bins[:, first]), [c[first].astype(np.uint16) for c in codes], y[:, mine[first]] if logistic else None,
                           np.zeros((len(y), len(first)), np.float32)))
     return Part(key, None if logistic else y, sets)
 
 
-def _advance(part: Part, trees: list[list[Tree]]) -> Part:
-    """Add the leaves of the trees of every model to its scores."""
-    models = iter(trees)
-    for c in part.sets:
-        for scores in c.scores:
-            for tree in next(models):
-                scores += tree.values[tree.nodes(c.bins)]
+def _advance(part: Part, turns: list[tuple[np.ndarray, ...]]) -> Part:
+    """Add trees to the scores: for each turn the features, cuts and leaves of one tree per model."""
+    k = len(part.sets[0].scores)
+    for g, c in enumerate(part.sets):
+        for feature, cut, leaves in turns:
+            own = slice(g * k, g * k + k)
+            for scores, values, node in zip(c.scores, leaves[own], _nodes(feature[own], cut[own], c.bins)):
+                scores += values[node]
     return part
 
 
@@ -261,21 +273,22 @@ def _draw(part: Part, first: bool, seed: int, share: float) -> Part:
     return part
 
 
-def _sums(part: Part, trees: list[Tree], starts: np.ndarray) -> np.ndarray:
+def _sums(part: Part, feature: np.ndarray, cut: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Rows and errors per tree, node of the next level, and bin."""
-    width, sizes = len(trees[0].feature) + 1, np.diff(starts).tolist()
-    out = np.zeros((len(trees), width, 2, starts[-1]))
-    learners = ((c, errors) for c in part.sets for errors in c.errors)
-    for own, tree, (c, errors) in zip(out, trees, learners):
-        node = tree.nodes(c.bins).astype(np.int64)
+    k, width, sizes = len(part.sets[0].scores), feature.shape[1] + 1, np.diff(starts).tolist()
+    out = np.zeros((len(part.sets), k * width, 2, starts[-1]))
+    for g, (own, c) in enumerate(zip(out, part.sets)):
+        # The trees of all labels are counted together, as if their nodes stood side by side.
+        node = _nodes(feature[g * k : g * k + k], cut[g * k : g * k + k], c.bins) + width * np.arange(k)[:, None]
+        drawn, errors = np.tile(c.drawn, k), c.errors.ravel()
         for group, code in zip(combined(sizes), c.codes):
-            shape = [width, *(sizes[f] for f in group)]
-            at = node * math.prod(shape[1:]) + code
-            for i, values in enumerate((c.drawn, errors)):
+            shape = [k * width, *(sizes[f] for f in group)]
+            at = (node * math.prod(shape[1:]) + code).ravel()
+            for i, values in enumerate((drawn, errors)):
                 found = np.bincount(at, values, math.prod(shape)).reshape(shape)
                 for axis, f in enumerate(group, 1):
                     own[:, i, starts[f] : starts[f + 1]] = found.sum(axis=tuple(a for a in range(1, len(shape)) if a != axis))
-    return out
+    return out.reshape(-1, width, 2, starts[-1])
 
 
 def add_level(sums: np.ndarray, trees: Sequence[Tree], starts: np.ndarray, min_leaf: int) -> np.ndarray:
@@ -327,18 +340,22 @@ def fit(df: DataFrame, key: str, features: Sequence[str], scaled: Sequence[str],
     packed = rows_of(df, key, features, labels, training).repartitionByRange(parts, "x", "key").mapInArrow(pack, "part binary").persist()
     state, kept, done = packed.rdd.map(lambda r: pickle.loads(r[0])), [], 0
     grown: list[list[Tree]] = [[] for _ in range(len(training) * len(labels))]
+    # The tasks get plain arrays, which are much smaller than the trees.
+    turns: list[tuple[np.ndarray, ...]] = []
     for turn in range(params["n_trees"]):
         if turn - done == KEPT_TURNS:
-            state = state.map(partial(_advance, trees=[own[done:] for own in grown])).persist(StorageLevel.MEMORY_AND_DISK)
+            state = state.map(partial(_advance, turns=turns[done:])).persist(StorageLevel.MEMORY_AND_DISK)
             kept, done = [*kept, state], turn
         trees = [Tree() for _ in grown]
         draw = partial(_draw, first=turn == 0, seed=seed + turn, share=params["subsample"])
-        current = state.map(partial(_advance, trees=[own[done:] for own in grown])).map(draw)
+        current = state.map(partial(_advance, turns=turns[done:])).map(draw)
         for _ in range(params["max_depth"]):
-            found = current.map(partial(_sums, trees=trees, starts=starts)).treeReduce(np.add, 1 if parts <= 64 else 2)
+            feature, cut = _splits(trees)
+            found = current.map(partial(_sums, feature=feature, cut=cut, starts=starts)).treeReduce(np.add, 1 if parts <= 64 else 2)
             means = add_level(found, trees, starts, params["min_leaf"])
-        for own, tree, values in zip(grown, trees, means):
-            tree.values = values * (params["learning_rate"] if turn else 1.0)
+        leaves = means * (params["learning_rate"] if turn else 1.0)
+        turns.append((*_splits(trees), leaves))
+        for own, tree, tree.values in zip(grown, trees, leaves):
             own.append(tree)
         while len(kept) > 1:
             kept.pop(0).unpersist()

@@ -104,3 +104,15 @@ def test_rows_with_equal_bins_are_one_cell():
     assert part.sets[0].bins.shape == (2, 3)
     boosting._draw(part, True, 1, 1.0)
     assert part.sets[0].drawn.sum() == 100 and part.sets[0].errors.sum() == x[:100, 0].sum()
+
+
+def test_trees_walked_together_lead_every_row_to_its_node():
+    rng = np.random.default_rng(5)
+    bins = rng.integers(0, 9, (4, 300)).astype(np.uint8)
+    feature, cut = rng.integers(0, 4, (3, 7)), rng.integers(0, 8, (3, 7)).astype(np.uint8)
+    for found, f, c in zip(boosting._nodes(feature, cut, bins), feature, cut):
+        for row, node in zip(bins.T, found):
+            at = 0
+            for _ in range(3):
+                at = 2 * at + 1 + int(row[f[at]] > c[at])
+            assert node == at - 7
