@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from covera.llm.common import parts, stored, type_of
 from covera.llm.tokens import PRE_TOKEN
 
-_STRETCH, _CHUNK = 50_000, 16_000_000
+_STRETCH, _CHUNK = 50_000, 4_000_000
 
 
 class BytePairs:

@@ -63,3 +63,11 @@ def test_cuts_over_stretches(monkeypatch):
         ends = [np.append(np.flatnonzero(rng.random(500) < share) + 1, 600) for _ in "ab"]
         common = np.intersect1d(*ends)
         assert alignment.cuts(*ends) == tuple([int(np.searchsorted(e, c)) + 1 for c in common] for e in ends)
+
+
+def test_long_tables_are_aligned_in_small_chunks(spark):
+    context = spark.sparkContext
+    encode = alignment._encoded("doc_id", context.broadcast(PAIRS), context.broadcast(PIECES), False)
+    docs = spark.range(0, 80, 1, 1).selectExpr("id AS doc_id", "repeat('some words of a text ', 5000) AS text")
+    schema = "chunk long, doc_id long, n_a long, n_b long, n_groups long, groups_sha256 string, groups string, links array<int>, ids array<long>, counts array<long>"
+    assert docs.mapInArrow(encode, schema).select("chunk").distinct().count() > 1
