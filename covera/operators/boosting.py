@@ -1,9 +1,9 @@
 """Boosted trees for many training sets and targets of the same table at once.
 
 Cross-validation and one-against-rest classes fit the same settings again and again.  Here all these
-models grow together: one pass over the rows finds the next level of the current tree of every model,
-so the number of Spark jobs depends on the settings only.  Rows stay in cached parts; the tasks return
-sums per bin, never rows.
+models grow together: one pass over the rows finds the first two levels of the current tree of every model,
+and one more each further level, so the number of Spark jobs depends on the settings only.  Rows stay in
+cached parts; the tasks return sums per bin, or per pair of bins, never rows.
 
 Trees see only the bins of a row, so rows with equal bins always have equal scores.  They form one cell:
 a tree first adds up the rows that it draws by cell, and all further work is done once per cell.
@@ -29,7 +29,9 @@ SMALL_PART, LARGE_PART = 15_000, 400_000
 # After so many trees their scores are stored; until then each pass adds them up again, which costs less.
 KEPT_TURNS = 10
 # Features are counted together as long as their bins have at most this many combinations.
-COMBINED = 1024
+COMBINED = 256
+# Sums of all parts up to this size go straight to the driver; larger ones are added up by tasks first.
+DIRECT_BYTES = 128_000_000
 
 
 @dataclass
@@ -229,6 +231,25 @@ def combined(sizes: Sequence[int]) -> list[list[int]]:
     return out
 
 
+def _members(sizes: Sequence[int]) -> np.ndarray:
+    """Which bins make up each combination of bins, a row per combination."""
+    at = np.unravel_index(np.arange(math.prod(sizes)), sizes)
+    return np.concatenate([np.eye(size)[bins] for size, bins in zip(sizes, at)], axis=1)
+
+
+def pair_places(sizes: Sequence[int], starts: np.ndarray) -> np.ndarray:
+    """Where ``_pair_sums`` puts the sum of every two bins; bins that no row can share have the last place, which stays 0."""
+    places, end, groups = np.full((starts[-1], starts[-1]), -1), 0, combined(sizes)
+    bins = [np.arange(starts[g[0]], starts[g[-1] + 1]) for g in groups]
+    for i, late in enumerate(bins):
+        for j, early in enumerate(bins[: i + 1]):
+            alone = i == j and len(groups[i]) == 1
+            rows, columns = (late, late) if alone else (np.repeat(late, len(early)), np.tile(early, len(late)))
+            places[rows, columns] = places[columns, rows] = end + np.arange(len(rows))
+            end += len(rows)
+    return np.where(places < 0, end, places)
+
+
 def _part(key: np.ndarray, x: np.ndarray, y: np.ndarray, used: np.ndarray, binnings: list[Binning], sizes: list[int], logistic: bool) -> Part:
     sets = []
     for g, binning in enumerate(binnings):
@@ -273,6 +294,25 @@ def _draw(part: Part, first: bool, seed: int, share: float) -> Part:
     return part
 
 
+def _pair_sums(part: Part, sizes: Sequence[int]) -> np.ndarray:
+    """Rows drawn, and errors of each label, per training set and pair of bins."""
+    out, groups = [], [[sizes[f] for f in group] for group in combined(sizes)]
+    members = [_members(g) if len(g) > 1 else None for g in groups]
+    for c in part.sets:
+        values, found = [c.drawn, *c.errors], []
+        for i, late in enumerate(groups):
+            alone = np.stack([np.bincount(c.codes[i], v, math.prod(late)) for v in values])
+            for j, early in enumerate(groups[:i]):
+                shape = math.prod(late), math.prod(early)
+                code = c.codes[i].astype(np.int64) * shape[1] + c.codes[j]
+                table = np.stack([np.bincount(code, v, math.prod(shape)) for v in values]).reshape(-1, *shape)
+                table = table if members[i] is None else members[i].T @ table
+                found.append(table if members[j] is None else table @ members[j])
+            found.append(alone if members[i] is None else (members[i].T * alone[:, None]) @ members[i])
+        out.append(np.concatenate([*[f.reshape(len(values), -1) for f in found], np.zeros((len(values), 1))], axis=1))
+    return np.stack(out)
+
+
 def _sums(part: Part, feature: np.ndarray, cut: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Rows and errors per tree, node of the next level, and bin."""
     k, width, sizes = len(part.sets[0].scores), feature.shape[1] + 1, np.diff(starts).tolist()
@@ -319,6 +359,21 @@ def add_level(sums: np.ndarray, trees: Sequence[Tree], starts: np.ndarray, min_l
     return means.reshape(len(trees), -1)
 
 
+def add_first_levels(found: np.ndarray, trees: Sequence[Tree], starts: np.ndarray, places: np.ndarray, min_leaf: int, depth: int) -> np.ndarray:
+    """Add the first level, and the second if ``depth`` allows, to each tree, from the sums of all pairs of bins."""
+    labels = found.shape[1] - 1
+    sums = np.stack([np.repeat(found[:, :1], labels, axis=1), found[:, 1:]], axis=2).reshape(len(trees), 2, -1)
+    means = add_level(sums[:, :, places.diagonal()][:, None], trees, starts, min_leaf)
+    if depth == 1:
+        return means
+    halves = np.zeros((len(trees), 2, 2, starts[-1]))
+    for half, own, tree in zip(halves, sums, trees):
+        f, below = tree.feature[0], tree.cut[0] + 1
+        rows = own[:, places[starts[f] : starts[f + 1]]]
+        half[0], half[1] = rows[:, :below].sum(axis=1), rows[:, below:].sum(axis=1)
+    return add_level(halves, trees, starts, min_leaf)
+
+
 def fit(df: DataFrame, key: str, features: Sequence[str], scaled: Sequence[str], labels: Sequence[Column], training: Sequence[Column],
         params: dict, seed: int, max_bins: int, logistic: bool = False) -> list[list[BoostedTrees]]:
     """Fit one model per training set (a condition on rows) and label; labels are -1 and 1 if ``logistic``.
@@ -328,6 +383,8 @@ def fit(df: DataFrame, key: str, features: Sequence[str], scaled: Sequence[str],
     binnings = bin_features(df, features, scaled, training, max_bins)
     sizes = [max(len(b.cuts[f]) for b in binnings) + 1 for f in range(len(features))]
     starts = np.cumsum([0] + sizes)
+    places = pair_places(sizes, starts)
+    pair_bytes = 8 * (int(places.max()) + 1) * len(training) * (len(labels) + 1)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = matrices(batches)
@@ -349,7 +406,9 @@ def fit(df: DataFrame, key: str, features: Sequence[str], scaled: Sequence[str],
         trees = [Tree() for _ in grown]
         draw = partial(_draw, first=turn == 0, seed=seed + turn, share=params["subsample"])
         current = state.map(partial(_advance, turns=turns[done:])).map(draw)
-        for _ in range(params["max_depth"]):
+        found = current.map(partial(_pair_sums, sizes=sizes)).treeReduce(np.add, 1 if parts * pair_bytes <= DIRECT_BYTES else 2)
+        means = add_first_levels(found, trees, starts, places, params["min_leaf"], params["max_depth"])
+        for _ in range(2, params["max_depth"]):
             feature, cut = _splits(trees)
             found = current.map(partial(_sums, feature=feature, cut=cut, starts=starts)).treeReduce(np.add, 1 if parts <= 64 else 2)
             means = add_level(found, trees, starts, params["min_leaf"])

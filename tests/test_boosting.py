@@ -116,3 +116,28 @@ def test_trees_walked_together_lead_every_row_to_its_node():
             for _ in range(3):
                 at = 2 * at + 1 + int(row[f[at]] > c[at])
             assert node == at - 7
+
+
+def test_pairs_of_bins_give_the_first_two_levels():
+    # Rows made up for the test: two features that are counted alone, and two that are counted together.
+    rng = np.random.default_rng(7)
+    sizes = [100, 90, 3, 2]
+    starts = np.cumsum([0] + sizes)
+    x = np.stack([rng.integers(0, size, 500) for size in sizes], axis=1).astype(float)
+    y = np.stack([x[:, 0] * (x[:, 1] > 40) + 30 * x[:, 2], x[:, 1] - 50 * x[:, 3]])
+    binning = boosting.Binning(np.zeros(4), np.ones(4), [np.arange(size - 1.0) for size in sizes])
+    part = boosting._part(np.arange(500, dtype=np.uint32), x, y, np.ones((500, 2), bool), [binning] * 2, sizes, False)
+    boosting._draw(part, True, 1, 0.8)
+    at_once, by_level = ([boosting.Tree() for _ in range(4)] for _ in range(2))
+    means = boosting.add_first_levels(boosting._pair_sums(part, sizes), at_once, starts, boosting.pair_places(sizes, starts), 1, 2)
+    for _ in range(2):
+        want = boosting.add_level(boosting._sums(part, *boosting._splits(by_level), starts), by_level, starts, 1)
+    assert [(t.feature, t.cut) for t in at_once] == [(t.feature, t.cut) for t in by_level]
+    assert np.allclose(means, want)
+
+
+def test_a_tree_of_two_levels_takes_one_job(spark, lines):
+    def fitted(trees):
+        return jobs_of(spark, lambda: ml.fit_cost_models(lines, [F.lit(True)], {**FEW, "n_trees": trees}))[1]
+
+    assert fitted(6) - fitted(2) == 4
