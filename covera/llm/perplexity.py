@@ -77,9 +77,10 @@ def score_perplexity(docs: DataFrame, learns: Column, columns: list[str], order:
     learns says which rows the model learns from, with their whole texts.  A null text is empty.
     """
     blocks = in_blocks(docs, [*columns, "text", F.coalesce(learns, F.lit(False)).alias("learns")])
-    found = stored(blocks.select("text", "learns", "block").groupBy("block").applyInArrow(_runs(order), "block int, key long, n long"), "block-runs")
-    chances = kneser_ney(stored(found.groupBy("key").agg(F.sum("n").alias("n")), "byte-runs"), order)
-    entries = found.select("block", "key").join(chances, "key")
+    found = blocks.select("text", "learns", "block").groupBy("block").applyInArrow(_runs(order), "block int, key long, n long")
+    # Each run is kept once, with the list of its blocks, which takes much less room than a row per block.
+    runs = stored(found.groupBy("key").agg(F.sum("n").alias("n"), F.collect_list("block").alias("blocks")), "byte-runs")
+    entries = runs.select("key", "blocks").join(kneser_ney(runs, order), "key").select(F.explode("blocks").alias("block"), "key", "p")
 
     def score(table: pa.Table, known: pa.Table) -> pa.Table:
         keys, bits = known.column("key").to_numpy(), np.log2(known.column("p").to_numpy())

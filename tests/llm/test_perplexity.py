@@ -3,8 +3,9 @@
 import math
 import random
 from collections import Counter
+from functools import partial
 
-from covera.llm import perplexity
+from covera.llm import common, perplexity
 from pyspark.sql import functions as F
 
 ORDER = 3
@@ -66,3 +67,17 @@ def test_odd_text_is_told_from_trusted_text(spark):
     assert (got[900], got[901], got[902], got[903]) == (False, False, False, True)
     assert perplexity.judge_quality(docs.where("false"), trusted).count() == 0
     assert {r.kept for r in perplexity.judge_quality(docs.where("doc_id < 5"), trusted.where("false")).collect()} == {True}
+
+
+def test_byte_runs_of_many_blocks_are_stored_once(spark, monkeypatch):
+    rng = random.Random(10)
+    docs = spark.createDataFrame([(k, "".join(rng.choices("abc ", k=40))) for k in range(30)], "doc_id long, text string").cache()
+
+    def scores():
+        return [r.perplexity for r in perplexity.score_perplexity(docs, F.col("doc_id") < 20, ["doc_id"], ORDER).orderBy("doc_id").collect()]
+
+    whole, tables = scores(), []
+    monkeypatch.setattr(perplexity, "in_blocks", partial(common.in_blocks, size=300))
+    monkeypatch.setattr(perplexity, "stored", lambda df, name: tables.append(common.stored(df, name)) or tables[-1])
+    assert all(math.isclose(a, b, rel_tol=1e-9) for a, b in zip(whole, scores(), strict=True))
+    assert tables and all(t.count() == t.select("key").distinct().count() for t in tables)
